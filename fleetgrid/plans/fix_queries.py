@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y
-from fleetgrid.operators import dwell, filters
-from fleetgrid.plans.params import BOX, DEPOT_LAT, DEPOT_LON, RADIUS_M, TOP_K, YARD_PLAN
-from fleetgrid.sources.tables import read_table
+from fleetgrid.operators import dedup, dwell, filters, paths
+from fleetgrid.plans.params import (BOX, DEPOT_LAT, DEPOT_LON, PREVIEW_ROWS, RADIUS_M, TOP_K,
+                                   YARD_PLAN)
+from fleetgrid.sources.tables import FIX_COLUMNS, read_table
 
 
 def _fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +79,44 @@ def plans_visiting_circle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (inside.groupBy("plan_no")
             .agg(F.count(F.lit(1)).alias("n_inside"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
+
+
+def fix_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first fixes in arrival order, with a repeatable tie order."""
+    order = [F.col(c).asc_nulls_first() for c in
+             ("received_at", "plan_no", "ts", "truck_no", "lat", "lon", "speed")]
+    top = dwell.rank_top(_fixes(spark, tables_dir), order, PREVIEW_ROWS, rank_col="pos")
+    return top.select("pos", *FIX_COLUMNS)
+
+
+def fixes_latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fix per plan and second, the latest received winning."""
+    return dedup.latest_per_key(_fixes(spark, tables_dir))
+
+
+def same_second_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan-and-second keys carrying more than one distinct fix."""
+    return dedup.same_second_conflicts(_fixes(spark, tables_dir))
+
+
+def plan_path_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle length of each plan's path through its distinct located fixes."""
+    pts = (_fixes(spark, tables_dir)
+           .filter(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+           .filter(~((F.col("lat") == 0) & (F.col("lon") == 0)))
+           .select("plan_no", "ts", "lat", "lon").distinct())
+    return paths.path_length(pts)
+
+
+def approx_dwell_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of per-plan dwell (relative error 1e-4)."""
+    probs = [0.5, 0.9, 0.99]
+    spans = dwell.dwell_by_plan(_fixes(spark, tables_dir))
+    q = spans.agg(F.percentile_approx("dwell_ms", probs, 10000).alias("q"))
+    return _percentile_rows(q, probs)
+
+
+def _percentile_rows(q: DataFrame, probs: list[float]) -> DataFrame:
+    rows = [F.struct(F.lit(p).alias("p"), F.get(F.col("q"), i).cast("long").alias("dwell_ms"))
+            for i, p in enumerate(probs)]
+    return q.select(F.explode(F.array(*rows)).alias("r")).select("r.p", "r.dwell_ms")
