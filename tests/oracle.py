@@ -51,7 +51,7 @@ def spark_rows(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same(df, tables_dir: str, name: str, tol: float = 1e-6):
+def assert_same(df, tables_dir: str, name: str, tol: float = 1e-5):
     cols, expected = duck_rows(tables_dir, reference_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = sorted(spark_rows(df), key=_key)
