@@ -120,3 +120,13 @@ def _percentile_rows(q: DataFrame, probs: list[float]) -> DataFrame:
     rows = [F.struct(F.lit(p).alias("p"), F.get(F.col("q"), i).cast("long").alias("dwell_ms"))
             for i, p in enumerate(probs)]
     return q.select(F.explode(F.array(*rows)).alias("r")).select("r.p", "r.dwell_ms")
+
+
+def hourly_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixes and distinct plans inside the inspection box per clock hour of fix time."""
+    inside = filters.range_rect(_fixes(spark, tables_dir).filter(F.col("ts").isNotNull()), **BOX)
+    start = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    return (inside.groupBy(start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("plan_no").alias("n_plans"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "n_fixes", "n_plans"))
