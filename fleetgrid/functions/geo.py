@@ -62,6 +62,18 @@ def wgs84_lat(y) -> Column:
     return F.degrees(2 * F.atan(F.exp(_col(y) / F.lit(MERCATOR_A))) - F.lit(math.pi / 2))
 
 
+def segment_distance_sql(px: str, py: str, ax: str, ay: str, bx: str, by: str) -> str:
+    """SQL text of ``segment_distance`` over column names (one expression to parse)."""
+    dx, dy = f"({bx} - {ax})", f"({by} - {ay})"
+    len2 = f"({dx} * {dx} + {dy} * {dy})"
+    raw_t = f"((({px} - {ax}) * {dx} + ({py} - {ay}) * {dy}) / {len2})"
+    t = (f"(CASE WHEN {len2} > 0 THEN CASE WHEN {raw_t} < 0 THEN 0.0D WHEN {raw_t} > 1 THEN 1.0D "
+         f"ELSE {raw_t} END ELSE 0.0D END)")
+    ex = f"({px} - {ax} - {t} * {dx})"
+    ey = f"({py} - {ay} - {t} * {dy})"
+    return f"sqrt({ex} * {ex} + {ey} * {ey})"
+
+
 def segment_distance(px, py, ax, ay, bx, by) -> Column:
     """Planar distance from point P to segment AB.
 
@@ -69,7 +81,10 @@ def segment_distance(px, py, ax, ay, bx, by) -> Column:
     either end measures to that endpoint; a zero-length segment measures to its
     single point.
     """
-    px, py, ax, ay, bx, by = (_col(c) for c in (px, py, ax, ay, bx, by))
+    names = (px, py, ax, ay, bx, by)
+    if all(isinstance(c, str) for c in names):
+        return F.expr(segment_distance_sql(*(f"`{c}`" if "." not in c else c for c in names)))
+    px, py, ax, ay, bx, by = (_col(c) for c in names)
     dx, dy = bx - ax, by - ay
     len2 = dx * dx + dy * dy
     raw_t = ((px - ax) * dx + (py - ay) * dy) / F.when(len2 > 0, len2)
