@@ -92,18 +92,22 @@ def point_road_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
                         segment_distance("x", "y", "ax", "ay", "bx", "by").alias("dist_m"))
 
 
-def nearest_road_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trajectory point with its nearest road over the whole network."""
+def _exact_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     roads_m = matching.roads_mercator(_roads(spark, tables_dir))
     pts = _with_xy(_located_points(spark, tables_dir))
-    return matching.nearest_road(pts, roads_m).select("traj_id", "seq", "road_id", "dist_m")
+    return matching.nearest_road(pts, roads_m)
+
+
+def nearest_road_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trajectory point with its nearest road over the whole network."""
+    return _exact_points(spark, tables_dir).select("traj_id", "seq", "road_id", "dist_m")
 
 
-def _nearest_grid(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+def _nearest_grid(spark: SparkSession, tables_dir: str, n: int, exact: DataFrame | None = None) -> DataFrame:
     roads_m = matching.roads_mercator(_roads(spark, tables_dir))
     pts = _with_xy(_located_points(spark, tables_dir))
     return matching.nearest_candidate(pts, _candidates(spark, tables_dir, n), roads_m,
-                                      ["traj_id", "seq"], "traj_id")
+                                      ["traj_id", "seq"], "traj_id", exact=exact)
 
 
 def nearest_road_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,10 +116,15 @@ def nearest_road_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matcher_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points where the grid matcher's road is missing or differs from the exact one."""
-    exact = nearest_road_exact(spark, tables_dir).select(
-        "traj_id", "seq", F.col("road_id").alias("exact_road_id"), F.col("dist_m").alias("exact_dist_m"))
-    approx = nearest_road_grid(spark, tables_dir).select(
+    """Points where the grid matcher's road is missing or differs from the exact one.
+
+    The exact matches are computed once and also feed the grid matcher's
+    exact-first step.
+    """
+    matched = _exact_points(spark, tables_dir).select("traj_id", "seq", "x", "y", "road_id", "dist_m")
+    exact = matched.select("traj_id", "seq", F.col("road_id").alias("exact_road_id"),
+                           F.col("dist_m").alias("exact_dist_m"))
+    approx = _nearest_grid(spark, tables_dir, COARSE_GRID, exact=matched).select(
         "traj_id", "seq", F.col("road_id").alias("grid_road_id"), F.col("dist_m").alias("grid_dist_m"))
     both = exact.join(approx, ["traj_id", "seq"], "left")
     return both.filter(F.col("grid_road_id").isNull()
