@@ -3,9 +3,8 @@
 Centres live on the driver as k small tuples and enter each round's plan as
 literals, so the plan never grows with the round count. A round is an
 assignment (a per-row ``array_min`` over the k squared distances: no shuffle)
-followed by one ``groupBy`` on the cluster id whose partial aggregation sends
-only k rows per task through the shuffle; its k result rows are the next
-centres. The points are persisted once and re-read from memory each round.
+followed by one keyless aggregate of conditional sums per centre, which sends
+a single partial row per task; its k results are the next centres. The points are persisted once and re-read from memory each round.
 
 Rules: ties go to the lowest cluster id; a centre that gets no points is
 dropped for good; cluster ids stay those of the seeds.
@@ -56,6 +55,27 @@ def update(assigned: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
                  F.count(F.lit(1)).alias("n"), F.sum("d2").alias("cost")))
 
 
+def update_stats(assigned: DataFrame, centers: list[Center], x: str = "x",
+                 y: str = "y") -> list[tuple[int, float, float, int, float]]:
+    """(cluster_id, mean x, mean y, n, cost) of every non-empty cluster.
+
+    One keyless aggregate with a conditional sum and count per centre: each
+    task sends a single partial row, so a round needs no keyed shuffle.
+    """
+    aggs = []
+    for cid, _, _ in centers:
+        hit = F.col("cluster_id") == F.lit(cid)
+        aggs += [F.sum(F.when(hit, F.col(x))).alias(f"sx{cid}"), F.sum(F.when(hit, F.col(y))).alias(f"sy{cid}"),
+                 F.count(F.when(hit, 1)).alias(f"n{cid}"), F.sum(F.when(hit, F.col("d2"))).alias(f"c{cid}")]
+    row = assigned.agg(*aggs).first()
+    out = []
+    for cid, _, _ in centers:
+        n = row[f"n{cid}"]
+        if n:
+            out.append((cid, row[f"sx{cid}"] / n, row[f"sy{cid}"] / n, n, row[f"c{cid}"]))
+    return out
+
+
 def seeds_of(df: DataFrame) -> list[Center]:
     """Seed centres (cluster_id, x, y) of a small table, in cluster_id order."""
     return [(int(r["cluster_id"]), float(r["x"]), float(r["y"]))
@@ -79,12 +99,11 @@ def run(points: DataFrame, seeds: list[Center], rounds: int = 20, x: str = "x",
                 out.cost_by_round.append(0.0)
                 out.final_centers, out.final_counts = [], {}
                 continue
-            stats = update(assign(pts, centers, x, y), x, y).collect()
-            stats.sort(key=lambda r: r["cluster_id"])
-            new_centers = [(int(r["cluster_id"]), float(r[x]), float(r[y])) for r in stats]
-            out.cost_by_round.append(float(sum(r["cost"] for r in stats)))
+            stats = update_stats(assign(pts, centers, x, y), centers, x, y)
+            new_centers = [(cid, float(mx), float(my)) for cid, mx, my, _, _ in stats]
+            out.cost_by_round.append(float(sum(cost for *_, cost in stats)))
             out.final_centers = new_centers
-            out.final_counts = {int(r["cluster_id"]): int(r["n"]) for r in stats}
+            out.final_counts = {cid: int(n) for cid, _, _, n, _ in stats}
             if new_centers == centers:
                 while len(out.cost_by_round) < rounds:
                     out.centers_by_round.append(centers)
