@@ -86,7 +86,8 @@ def trajectory_candidate_roads(spark: SparkSession, tables_dir: str) -> DataFram
 def point_road_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point scored against each candidate road of its trajectory."""
     roads_m = matching.roads_mercator(_roads(spark, tables_dir))
-    pts = _with_xy(_located_points(spark, tables_dir))
+    pts = _with_xy(_located_points(spark, tables_dir)).repartition(
+        matching.fan_out_partitions(spark), "traj_id", "seq")
     pairs = pts.join(_candidates(spark, tables_dir, COARSE_GRID), "traj_id").join(roads_m, "road_id")
     return pairs.select("traj_id", "seq", "road_id",
                         segment_distance("x", "y", "ax", "ay", "bx", "by").alias("dist_m"))
