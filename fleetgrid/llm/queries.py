@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import decontaminate, exact_copies
+from fleetgrid.llm import decontaminate, exact_copies, quality, url_reputation
 from fleetgrid.llm.tables import read
 
 
@@ -20,3 +20,30 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A third of the documents, never used for fitting."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return (quality.score(docs, quality.fit(docs, labels))
+            .select("doc_id", held_out().alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+# Longest fitting rule first; everything else is left to the reputation of the host.
+ADDRESS_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+                 ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their address. A page's outcome is the quality label under its id."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
+    outcomes = pages.join(labels, "page_id").select(url_reputation.host_of(F.col("url")).alias("host"), "good")
+    return url_reputation.judge_pages(pages, outcomes, ADDRESS_RULES)
