@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import decontaminate, exact_copies, quality, url_reputation
+from fleetgrid.llm import decontaminate, exact_copies, quality, repeats, url_reputation
 from fleetgrid.llm.tables import read
 
 
@@ -47,3 +47,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
     outcomes = pages.join(labels, "page_id").select(url_reputation.host_of(F.col("url")).alias("host"), "good")
     return url_reputation.judge_pages(pages, outcomes, ADDRESS_RULES)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when passages that occurred before are cut."""
+    return (repeats.remove_repeats(read(spark, tables_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", "kept_sha256"))
