@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import decontaminate, exact_copies, quality, repeats, url_reputation
+from fleetgrid.llm import decontaminate, exact_copies, quality, repeats, token_counts, token_files, url_reputation
 from fleetgrid.llm.tables import read
+from fleetgrid.session import new_scratch_path
 
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +56,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document keeps when passages that occurred before are cut."""
     return (repeats.remove_repeats(read(spark, tables_dir, "documents"))
             .select("doc_id", "n_words", "n_removed", "kept_sha256"))
+
+
+def tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to ORC files and tells where each document lies."""
+    path = new_scratch_path(spark, "token-files")
+    token_files.write_token_files(read(spark, tables_dir, "documents"), path, tokenizer("byte_bpe_50k.json"))
+    return token_files.read_token_index(spark, path)
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.count_section_tokens(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))

@@ -26,7 +26,7 @@ from fleetgrid.sources.sinks import write_table
 
 WINDOW = 20
 # Bytes of text whose windows one owner sorts at a time.
-OWNER_BYTES = 20 << 20
+OWNER_BYTES = 10 << 20
 
 
 def _pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> bytes:
