@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import decontaminate, exact_copies, quality, repeats, token_counts, token_files, url_reputation
+from fleetgrid.llm import (decontaminate, exact_copies, jaccard, quality, repeats, token_counts, token_files,
+                           url_reputation)
 from fleetgrid.llm.tables import read
 from fleetgrid.session import new_scratch_path
 
@@ -73,3 +74,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every line of every document."""
     return token_counts.count_section_tokens(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs, directly or through others."""
+    return jaccard.link_similar(read(spark, tables_dir, "documents"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 4096
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -33,8 +34,8 @@ LOWER[65:91] += 32
 
 def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into slices holding about ``block_bytes`` of text (one row at
-    least), which bounds the memory of the numpy work by the longest text."""
+    """Cuts batches into slices of at most ``BLOCK_ROWS`` rows and about ``block_bytes``
+    of text (one row at least), so memory is bounded by the longest text."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -42,7 +43,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
         row = 0
         while row < batch.num_rows:
             stop = int(np.searchsorted(ends, ends[row] + block_bytes, side="right")) - 1
-            stop = min(max(stop, row + 1), batch.num_rows)
+            stop = min(max(stop, row + 1), row + BLOCK_ROWS, batch.num_rows)
             yield batch.slice(row, stop - row)
             row = stop
 
@@ -94,7 +95,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(30))
     h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(27)
@@ -111,11 +112,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     power, inverse = _powers(size)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], out=sums[1:])
-    return _mix((sums[ends] - sums[starts]) * inverse[starts])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 # One random-looking value per byte, and the same with A-Z as a-z.
-BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 FOLDED_VALUES = BYTE_VALUES[LOWER]
 
 
