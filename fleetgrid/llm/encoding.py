@@ -1,9 +1,9 @@
-"""Encoding whole texts with a byte-level BPE tokenizer, many texts at a time.
+"""Encoding whole texts, many at a time.
 
-A single space between two other characters always starts a new token, so the
-ids of a text are those of its pieces between such spaces. Natural text repeats
-its pieces: a task encodes each distinct piece once and puts the texts together
-from them, which gives the same ids as encoding every text on its own.
+Tokenizers never join characters across certain spaces, so the ids of a text are
+those of its pieces between such spaces. Natural text repeats its pieces: a task
+encodes each distinct piece once and puts the texts together from them, which
+gives the same ids as encoding every text on its own.
 """
 
 from __future__ import annotations
@@ -20,25 +20,23 @@ from fleetgrid.llm import wordhash as wh
 KNOWN_PIECES = 1_000_000
 
 
-class TextEncoder:
-    """Made once per task; ``path`` is a tokenizer file that every machine has."""
+class PieceCache:
+    """Made once per task. Subclasses say where texts may be cut and how pieces are encoded."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __init__(self):
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def token_bytes(self) -> np.ndarray:
-        """Bytes of text that each id stands for: its name has one character per byte."""
-        sizes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
-        for name, i in self.tokenizer.get_vocab().items():
-            sizes[i] = len(name)
-        return sizes
+    def cut(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces begin, besides the beginnings of texts."""
+        raise NotImplementedError
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces in order, and how many each piece has."""
+        raise NotImplementedError
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         new = [p for p in pieces if p not in self.known]
@@ -46,10 +44,9 @@ class TextEncoder:
             self._forget()
             new = pieces
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids, sizes = self.encode_pieces(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.int32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
@@ -57,7 +54,7 @@ class TextEncoder:
         """All ids of a column's texts in order, and where each text's ids begin
         (with the total at the end). Nulls are empty texts."""
         raw, offsets = wh.text_bytes(column)
-        cuts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], _safe_spaces(raw, offsets)]))
+        cuts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], self.cut(raw, offsets)]))
         if len(cuts) == 0:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         bounds = np.append(cuts, len(raw)).astype(np.int32 if len(raw) < 1 << 31 else np.int64)
@@ -70,14 +67,35 @@ class TextEncoder:
         return self.ids[self.ends[which][piece] + place], total[np.searchsorted(cuts, offsets)]
 
 
-def _safe_spaces(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Single spaces between two characters that are certainly no white space."""
-    at = np.flatnonzero(raw == 0x20)
-    at = at[(at > 2) & (at < len(raw) - 1)]
-    before, after = raw[at - 1], raw[at + 1]
-    # Unicode's spaces begin with these bytes in UTF-8.
-    wide = np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
-    plain = (before > 0x20) & ((before < 0x7F) | ((before >= 0x80) & (raw[at - 2] != 0xC2) & ~wide[raw[at - 3]]))
-    plain &= (after > 0x20) & (after != 0x7F) & (after != 0xC2) & ~wide[after]
-    at = at[plain]
-    return at[~np.isin(at + 1, offsets) & ~np.isin(at, offsets)]
+class TextEncoder(PieceCache):
+    """Byte-level BPE; ``path`` is a tokenizer file that every machine has."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+
+    def token_bytes(self) -> np.ndarray:
+        """Bytes of text that each id stands for: its name has one character per byte."""
+        sizes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for name, i in self.tokenizer.get_vocab().items():
+            sizes[i] = len(name)
+        return sizes
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter((i for e in encoded for i in e), np.int32, sizes.sum()), sizes
+
+    def cut(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Single spaces between two characters that are certainly no white space."""
+        at = np.flatnonzero(raw == 0x20)
+        at = at[(at > 2) & (at < len(raw) - 1)]
+        before, after = raw[at - 1], raw[at + 1]
+        # Unicode's spaces begin with these bytes in UTF-8.
+        wide = np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
+        plain = (before > 0x20) & ((before < 0x7F) | ((before >= 0x80) & (raw[at - 2] != 0xC2) & ~wide[raw[at - 3]]))
+        plain &= (after > 0x20) & (after != 0x7F) & (after != 0xC2) & ~wide[after]
+        at = at[plain]
+        return at[~np.isin(at + 1, offsets) & ~np.isin(at, offsets)]
