@@ -256,7 +256,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, ids``; a null list gives an empty text."""
+    """``doc_id, ids, text`` from ``doc_id, ids``; a null list gives an empty text."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,6 +272,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 counts = batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 ends = np.append(0, np.cumsum(model.lengths[ids]))[np.append(0, np.cumsum(counts))]
                 texts = [raw[a + 1:b].tobytes().decode(errors="replace") for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+                yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
+                                      names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")

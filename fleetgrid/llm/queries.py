@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import (decontaminate, exact_copies, jaccard, quality, repeats, token_counts, token_files,
-                           url_reputation)
+from fleetgrid.llm import (decontaminate, exact_copies, jaccard, licences, pieces, quality, repeats, token_counts,
+                           token_files, url_reputation)
 from fleetgrid.llm.tables import read
 from fleetgrid.session import new_scratch_path
 
@@ -33,9 +33,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from two thirds of the labels."""
-    docs = read(spark, tables_dir, "documents")
-    labels = read(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return (quality.score(docs, quality.fit(docs, labels))
+    return score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "documents"),
+                         read(spark, tables_dir, "labels"))
+
+
+def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return (quality.score(docs, quality.fit(labelled, known))
             .select("doc_id", held_out().alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
@@ -79,3 +83,20 @@ def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs, directly or through others."""
     return jaccard.link_similar(read(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences the documents name."""
+    docs = read(spark, tables_dir, "documents")
+    return licences.find_licences(docs, licences.train(spark, docs))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The piece ids of every document, and a digest of the text that they decode to."""
+    return encode_pieces(read(spark, tables_dir, "documents"))
+
+
+def encode_pieces(docs: DataFrame) -> DataFrame:
+    model = tokenizer("piece_bpe_32k.model")
+    return pieces.decode(pieces.encode(docs, model), model).select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
