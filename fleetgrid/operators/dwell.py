@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.wallclock import millis_between
+
 
 def noon_as_midnight(ts: Column) -> Column:
     """Moves times in the 12:xx hour back to 00:xx of the same day (legacy 12-hour parsing)."""
@@ -23,7 +25,7 @@ def dwell_by_plan(df: DataFrame, key: str = "plan_no", ts: str = "ts") -> DataFr
             .groupBy(key)
             .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
                  F.count(F.lit(1)).alias("n_fixes"))
-            .withColumn("dwell_ms", F.timestamp_diff("MILLISECOND", F.col("first_ts"), F.col("last_ts"))))
+            .withColumn("dwell_ms", millis_between(F.col("first_ts"), F.col("last_ts"))))
 
 
 def rank_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -39,5 +41,5 @@ def rank_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank")
 def top_dwell(df: DataFrame, k: int = 10, key: str = "plan_no", ts: str = "ts") -> DataFrame:
     """The ``k`` plans with the longest dwell, ties by plan number (binary order)."""
     spans = (df.filter(F.col(ts).isNotNull()).groupBy(key)
-             .agg(F.timestamp_diff("MILLISECOND", F.min(ts), F.max(ts)).alias("dwell_ms")))
+             .agg(millis_between(F.min(ts), F.max(ts)).alias("dwell_ms")))
     return rank_top(spans, [F.col("dwell_ms").desc(), F.col(key).asc()], k).select(key, "dwell_ms", "rank")

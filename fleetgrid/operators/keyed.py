@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from fleetgrid.functions.wallclock import to_second
+
 STORE_COLUMNS = ["row_key", "spatio_temporal", "attribute", "others"]
 
 
 def row_key(plan_no: Column, ts: Column) -> Column:
-    return F.concat(plan_no, F.lit("_"), F.date_format(ts, KEY_TIME_FORMAT))
+    return F.concat(plan_no, F.lit("_"), to_second(ts))
 
 
 def to_keyed_rows(fixes: DataFrame, carry: list[str] | None = None) -> DataFrame:

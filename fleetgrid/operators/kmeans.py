@@ -84,11 +84,7 @@ def seeds_of(df: DataFrame) -> list[Center]:
 
 def run(points: DataFrame, seeds: list[Center], rounds: int = 20, x: str = "x",
         y: str = "y") -> KMeansRun:
-    """Runs exactly ``rounds`` assignments and updates from ``seeds``.
-
-    When an update reproduces the centres exactly, later rounds would repeat
-    it, so their results are filled in without running them.
-    """
+    """Runs exactly ``rounds`` assignments and updates from ``seeds``."""
     pts = points.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
     out = KMeansRun()
     centers = list(seeds)
@@ -104,11 +100,6 @@ def run(points: DataFrame, seeds: list[Center], rounds: int = 20, x: str = "x",
             out.cost_by_round.append(float(sum(cost for *_, cost in stats)))
             out.final_centers = new_centers
             out.final_counts = {cid: int(n) for cid, _, _, n, _ in stats}
-            if new_centers == centers:
-                while len(out.cost_by_round) < rounds:
-                    out.centers_by_round.append(centers)
-                    out.cost_by_round.append(out.cost_by_round[-1])
-                break
             centers = new_centers
     finally:
         pts.unpersist()

@@ -9,14 +9,13 @@ between buckets.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.wallclock import wall_micros
+
 from fleetgrid.functions.geo import haversine_m
 
-_EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def path_length(points: DataFrame, key: str = "plan_no", ts: str = "ts", lon: str = "lon",
@@ -28,7 +27,7 @@ def path_length(points: DataFrame, key: str = "plan_no", ts: str = "ts", lon: st
     """
     order = [F.col(ts), F.col(lon), F.col(lat)]
     pts = points.select(key, ts, lon, lat).withColumn(
-        "_bucket", F.floor(F.timestamp_diff("SECOND", F.lit(_EPOCH), F.col(ts)) / bucket_seconds))
+        "_bucket", F.floor(wall_micros(F.col(ts)) / (bucket_seconds * 1_000_000)))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     hops = pts.withColumn("_hop", haversine_m(F.lag(lon).over(w), F.lag(lat).over(w),
                                               F.col(lon), F.col(lat)))

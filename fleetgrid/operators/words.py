@@ -26,8 +26,8 @@ def tokens(lines: DataFrame, col: str = "value", keep_empty: bool = False) -> Da
     if not keep_empty:
         return (lines.select(F.explode(F.split(text, " ", -1)).alias("word"))
                 .filter(F.col("word") != ""))
-    kept = lines.filter(text.isNotNull() & ((text == "") | ~text.rlike("^ +$")))
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.rtrim(text)  # spaces only
+    kept = lines.filter((text == "") | (trimmed != ""))
     return kept.select(F.explode(F.split(trimmed, " ", -1)).alias("word"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y
+from fleetgrid.functions.wallclock import hour_start
 from fleetgrid.operators import dedup, dwell, filters, paths
 from fleetgrid.plans.params import (BOX, DEPOT_LAT, DEPOT_LON, PREVIEW_ROWS, RADIUS_M, TOP_K,
                                    YARD_PLAN)
@@ -125,7 +126,7 @@ def _percentile_rows(q: DataFrame, probs: list[float]) -> DataFrame:
 def hourly_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixes and distinct plans inside the inspection box per clock hour of fix time."""
     inside = filters.range_rect(_fixes(spark, tables_dir).filter(F.col("ts").isNotNull()), **BOX)
-    start = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    start = hour_start(F.col("ts"))
     return (inside.groupBy(start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("plan_no").alias("n_plans"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),

@@ -3,7 +3,7 @@ their disagreement, and matching of GPS fixes grouped by plan."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y, segment_distance
@@ -207,6 +207,22 @@ def match_plan_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_table(routes, new_scratch_path(spark, "match_plan_fixes"))
 
 
+def plan_route_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan's fixes in time order with their nearest roads, one row per fix; written as a table.
+
+    Fixes are numbered within a day of their plan first, and each day then starts
+    where the one before it ended, so no task sorts a whole plan.
+    """
+    fixes = _snapped_fixes(spark, tables_dir).filter(F.col("ts").isNotNull())
+    fixes = fixes.select("plan_no", "ts", "lon", "lat", "road_id", F.to_date("ts").alias("_day"))
+    days = fixes.groupBy("plan_no", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("plan_no").orderBy("_day")) - F.col("_n")
+    place = F.row_number().over(Window.partitionBy("plan_no", "_day").orderBy("ts", "lon", "lat"))
+    routes = (fixes.withColumn("_place", place).join(days.select("plan_no", "_day", before.alias("_before")), ["plan_no", "_day"])
+              .select("plan_no", (F.col("_before") + F.col("_place") - 1).alias("seq"), "road_id"))
+    return sinks.write_table(routes, new_scratch_path(spark, "plan_route_long"))
+
+
 def match_plan_fixes_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid map matching of each plan's fixes: the sorted set of roads a trip used.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +11,15 @@ from fleetgrid.session import new_scratch_path
 from fleetgrid.sources import exports, sinks
 from fleetgrid.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fix_store")
 
 
 def keyed_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key, longitude and latitude of every stored row; logs the stored row count."""
+    """Key, longitude and latitude of every stored row; prints the stored row count."""
     store = _store(spark, tables_dir)
-    log.info("fix_store rows: %d", store.count())
+    print(f"fix_store rows: {store.count()}")
     return keyed.scan_positions(store)
 
 
