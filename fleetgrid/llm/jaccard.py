@@ -111,20 +111,28 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return texts.withColumn("slot", wanted.slot("doc_id")).mapInArrow(collect, "doc_id long, grams array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Length, positional and suffix filters for rows ``x`` and ``y`` that share an n-gram."""
-    total = F.col("x.n") + F.col("y.n")
+def _near(percent: int) -> Column:
+    """Length and positional filters for rows ``x`` and ``y`` that share an n-gram."""
     length = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    after = F.least(F.col("x.pos"), F.col("y.pos")) + F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
+    most = F.least(F.col("x.pos"), F.col("y.pos")) + F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
+    return length & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n")))
+
+
+def _alike(percent: int) -> Column:
+    """Suffix filter: sets differ in at least as many n-grams as their sketches in bits."""
+    total = F.col("x.n") + F.col("y.n")
     differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    return length & ((100 + percent) * after >= percent * total) & ((100 + percent) * (total - differ) >= 2 * percent * total)
+    return (100 + percent) * (total - differ) >= 2 * percent * total
 
 
 def _pair() -> list[Column]:
     return [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that link; only sets that occur in a pair are built."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = write_table(_whole_sets(texts, ids, size), new_scratch_path(texts.sparkSession, "whole-sets"))
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
     both = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -161,32 +169,32 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
             .withColumn("many", F.count("*").over(gram))
             .withColumn("lead", F.min(F.struct(F.xxhash64("gram", "doc_id"), "doc_id", "pos", "n")).over(gram))
             .filter("many > 1").select("gram", "doc_id", "pos", "n", F.col("lead.doc_id").alias("lead_id"),
-                                       F.col("lead.pos").alias("lead_pos")))
+                                       F.col("lead.pos").alias("lead_pos"), F.col("lead.n").alias("lead_n")))
     rows = stored(rows, "shared-ngrams")
-    sketches = signed.select("doc_id", "n", "sketch")
-    sets = stored(_whole_sets(texts, rows.select("doc_id"), size), "whole-sets")
-
-    with_sketch = stored(rows.join(sketches.drop("n"), "doc_id"), "sketched-ngrams")
-    leads = (rows.filter("doc_id <> lead_id").groupBy("doc_id", "lead_id").agg(
-        F.min(F.struct("pos", "lead_pos", "n")).alias("at")).select("doc_id", "lead_id", "at.*"))
-    x = leads.join(sketches.drop("n"), "doc_id").alias("x")
-    y = sketches.withColumnRenamed("doc_id", "lead_id").alias("y")
-    leads = x.join(y, "lead_id").select(
-        F.struct("doc_id", "x.n", "x.pos", "x.sketch").alias("x"),
-        F.struct(F.col("lead_id").alias("doc_id"), "y.n", F.col("lead_pos").alias("pos"), "y.sketch").alias("y"))
-    first_pairs = stored(leads.filter(_may_link(percent)).select(*_pair()).distinct(), "first-pairs")
-    first_links = stored(_verify(first_pairs, sets, percent), "first-links")
+    sketches = signed.select("doc_id", "sketch")
+
+    leads = rows.filter("doc_id <> lead_id").select(F.struct("doc_id", "n", "pos").alias("x"), F.struct(
+        F.col("lead_id").alias("doc_id"), F.col("lead_n").alias("n"), F.col("lead_pos").alias("pos")).alias("y"))
+    leads = leads.filter(_near(percent)).select("x.doc_id", "x.n", F.col("y.doc_id").alias("lead_id"), F.col("y.n").alias("lead_n")).distinct()
+    leads = leads.join(sketches, "doc_id").withColumnRenamed("sketch", "own_sketch")
+    leads = leads.join(sketches.withColumnRenamed("doc_id", "lead_id"), "lead_id").select(
+        F.struct("doc_id", "n", F.col("own_sketch").alias("sketch")).alias("x"),
+        F.struct(F.col("lead_id").alias("doc_id"), F.col("lead_n").alias("n"), "sketch").alias("y"))
+    first_pairs = stored(leads.filter(_alike(percent)).select(*_pair()).distinct(), "first-pairs")
+    first_links = stored(_verify(first_pairs, texts, size, percent), "first-links")
 
     group = components(first_links).withColumnRenamed("id", "doc_id")
-    apart = with_sketch.join(group, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
-    apart = stored(apart.select("gram", "doc_id", "pos", "n", "sketch", "group"), "grouped-ngrams")
+    apart = stored(rows.select("gram", "doc_id", "pos", "n").join(group, "doc_id", "left")
+                   .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"), "grouped-ngrams")
     mixed = (apart.groupBy("gram").agg(F.min("group").alias("main"), F.max("group").alias("other"))
              .filter("main <> other").select("gram", "main"))
+    apart = stored(apart.join(mixed, "gram").join(sketches, "doc_id"), "sketched-ngrams")
     # One side leaves out the first group of each n-gram: its members are together already.
-    x, y = apart.join(mixed, "gram").filter("group <> main").alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group")) & _may_link(percent))
-            .select(*_pair()).distinct().join(first_pairs, ["a", "b"], "left_anti"))
-    linked = components(first_links.union(_verify(rest, sets, percent)))
+    x, y = apart.filter("group <> main").alias("x"), apart.alias("y")
+    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
+                  & _near(percent) & _alike(percent)).select(*_pair()).distinct()
+    rest = stored(rest.join(first_pairs, ["a", "b"], "left_anti"), "other-pairs")
+    linked = components(first_links.union(_verify(rest, texts, size, percent)))
     return (members.join(linked, members["first_id"] == linked["id"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "first_id").alias("component_id")))
 
