@@ -59,20 +59,41 @@ def circle_prefilter(center_lon: float, center_lat: float, radius_m: float,
     return (lon >= lon_lo) & (lon <= lon_hi) & (lat >= lat_lo) & (lat <= lat_hi)
 
 
+def swapped_prefilter(center_lon: float, center_lat: float, radius_m: float,
+                      lon: Column, lat: Column) -> Column | None:
+    """A box that contains every position whose axis-swapped distance is below ``radius_m``.
+
+    There longitude plays latitude, so the poles lie at 90 degrees east and west.
+    Beyond a pole the far side of the other axis is near too, which positions in
+    degree range cannot reach; those out of range always pass. Returns None when
+    the region touches a pole or the end of an axis.
+    """
+    delta = (radius_m * 1.001 + 1.0) / EARTH_RADIUS_M
+    from_pole = math.radians(abs(abs(center_lon) - 90)) - delta
+    if from_pole <= 0 or math.sin(delta / 2) >= math.sin(from_pole):
+        return None
+    dlon = math.degrees(delta)
+    dlat = math.degrees(2 * math.asin(math.sin(delta / 2) / math.sin(from_pole))) * 1.001 + 1e-6
+    if abs(center_lon) + dlon >= 180 or abs(center_lat) + dlat >= 90:
+        return None
+    return (in_box(lon, lat, center_lon - dlon, center_lon + dlon, center_lat - dlat, center_lat + dlat)
+            | (lon < -180) | (lon > 180) | (lat < -90) | (lat > 90))
+
+
 def range_circle(df: DataFrame, center_lon: float, center_lat: float, radius_m: float,
                  swap_axes: bool = False, lon: str = "lon", lat: str = "lat",
                  dist_col: str | None = "dist_m") -> DataFrame:
     """Rows strictly closer than ``radius_m`` metres to the centre.
 
     ``swap_axes=True`` uses the legacy distance in which longitude and latitude
-    trade roles; its region is not a circle, so no bounding box is applied.
+    trade roles; its region is an ellipse with a bounding box of its own.
     When ``dist_col`` is given the distance is kept in that column.
     """
     lon_c, lat_c = F.col(lon), F.col(lat)
-    if not swap_axes:
-        box = circle_prefilter(center_lon, center_lat, radius_m, lon_c, lat_c)
-        if box is not None:
-            df = df.filter(box)
+    prefilter = swapped_prefilter if swap_axes else circle_prefilter
+    box = prefilter(center_lon, center_lat, radius_m, lon_c, lat_c)
+    if box is not None:
+        df = df.filter(box)
     dist = haversine_m(F.lit(center_lon), F.lit(center_lat), lon_c, lat_c, swap_axes=swap_axes)
     name = dist_col or "_dist_m"
     out = df.withColumn(name, dist).filter(F.col(name) < F.lit(float(radius_m)))
