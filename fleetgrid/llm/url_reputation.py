@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrid.session import new_scratch_path
+from fleetgrid.sources.sinks import write_table
+
 # Second-level labels under which registries hand out names, as in example.co.uk.
 SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 LEVELS = ("suffix", "domain", "host")
@@ -52,6 +55,7 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
     """
     hosts = _with_levels(outcomes.filter("good is not null").groupBy("host")
                          .agg(F.sum("good").cast("double").alias("good"), F.count("*").alias("n")))
+    hosts = write_table(hosts, new_scratch_path(outcomes.sparkSession, "host-outcomes"))
     total = hosts.agg(F.sum("good").alias("g"), F.sum("n").alias("n")).first()
     overall = (total.g + 1) / (total.n + 2) if total.n else 0.5
     tables, above = {}, None
@@ -90,7 +94,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
     and those without ``://`` have an empty host and path. One row per row of
     ``pages``: ``page_id, host, path, rule, verdict, good_share, bound``.
     """
-    split = _with_levels(pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")))
+    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ranked = sorted(rules, key=lambda r: -len(r[0]))
 
     def fits(pattern: str) -> Column:
@@ -101,12 +105,15 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
         return F.coalesce(F.lit(None).cast("string"), *[F.when(fits(r[0]), F.lit(choose(r))) for r in ranked])
 
     known = host_reputation(outcomes)
-    joined = reduce(lambda df, level: df.join(
-        known[level].select(level, F.struct("mean", "strength").alias(f"{level}_known")), level, "left"), LEVELS, split)
+    hosts = reduce(lambda df, level: df.join(
+        known[level].select(level, F.struct("mean", "strength").alias(f"{level}_known")), level, "left"),
+        LEVELS, _with_levels(split.select("host").distinct()))
     best = F.coalesce("host_known", "domain_known", "suffix_known",
                       F.struct(F.lit(known["all"]).alias("mean"), F.lit(MAX_STRENGTH).alias("strength")))
+    # With the hosts in a table of their own, Spark can split a host that has a large share of all pages.
+    hosts = write_table(hosts.select("host", best.alias("best")), new_scratch_path(pages.sparkSession, "host-reputation"))
     bound = F.expr(f"best.mean - {deviations} * sqrt(best.mean * (1 - best.mean) / (best.strength + 1))")
-    return (joined.withColumn("best", best).withColumn("bound", bound)
+    return (split.join(hosts, "host").withColumn("bound", bound)
             .select("page_id", "host", "path", first(lambda r: r[0]).alias("rule"),
                     F.coalesce(first(lambda r: r[1]), F.when(F.col("bound") >= least_share, "allow").otherwise("block"))
                     .alias("verdict"), F.col("best.mean").alias("good_share"), "bound"))
