@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from fleetgrid.llm import wordhash as wh
 
 KNOWN_PIECES = 1_000_000
+RUN_PIECES = 500
 
 
 class PieceCache:
@@ -54,7 +55,10 @@ class PieceCache:
         """All ids of a column's texts in order, and where each text's ids begin
         (with the total at the end). Nulls are empty texts."""
         raw, offsets = wh.text_bytes(column)
-        cuts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], self.cut(raw, offsets)]))
+        begins = np.zeros(len(raw), dtype=bool)
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        begins[self.cut(raw, offsets)] = True
+        cuts = np.flatnonzero(begins)
         if len(cuts) == 0:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         bounds = np.append(cuts, len(raw)).astype(np.int32 if len(raw) < 1 << 31 else np.int64)
@@ -75,6 +79,7 @@ class TextEncoder(PieceCache):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.sizes = self.token_bytes()
 
     def token_bytes(self) -> np.ndarray:
         """Bytes of text that each id stands for: its name has one character per byte."""
@@ -84,9 +89,21 @@ class TextEncoder(PieceCache):
         return sizes
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.fromiter((i for e in encoded for i in e), np.int32, sizes.sum()), sizes
+        """Pieces that could stand between two others are encoded many in a row, and
+        their ids told apart by the bytes they stand for."""
+        runs, last_joins = [], False
+        for p in pieces:
+            joins = len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace()
+            if joins and last_joins and len(runs[-1]) < RUN_PIECES:
+                runs[-1].append(p)
+            else:
+                runs.append([p])
+            last_joins = joins
+        encoded = self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in encoded])
+        token_ends = np.cumsum(self.sizes[ids])
+        piece_ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        return ids, np.diff(np.searchsorted(token_ends, piece_ends, side="right"), prepend=0)
 
     def cut(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Single spaces between two characters that are certainly no white space."""
@@ -98,4 +115,6 @@ class TextEncoder(PieceCache):
         plain = (before > 0x20) & ((before < 0x7F) | ((before >= 0x80) & (raw[at - 2] != 0xC2) & ~wide[raw[at - 3]]))
         plain &= (after > 0x20) & (after != 0x7F) & (after != 0xC2) & ~wide[after]
         at = at[plain]
-        return at[~np.isin(at + 1, offsets) & ~np.isin(at, offsets)]
+        border = np.zeros(len(raw) + 1, dtype=bool)
+        border[offsets] = True
+        return at[~border[at + 1] & ~border[at]]
