@@ -66,9 +66,10 @@ class PieceCache:
         pieces = pc.dictionary_encode(kind.from_buffers(len(cuts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(raw))))
         which = self._learn(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         sizes = self.ends[which + 1] - self.ends[which]
-        piece, place = wh.spread(sizes)
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[self.ends[which][piece] + place], total[np.searchsorted(cuts, offsets)]
+        at = np.repeat(self.ends[which] - total[:-1], sizes)
+        at += np.arange(len(at))
+        return self.ids[at], total[np.searchsorted(cuts, offsets)]
 
 
 class TextEncoder(PieceCache):

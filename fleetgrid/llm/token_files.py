@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.llm import wordhash as wh
+from fleetgrid.session import new_scratch_path
+from fleetgrid.sources.sinks import write_table
 
 END_ID = 0
 FILE_TEXT_BYTES = 64 << 20
@@ -62,6 +64,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
     stored = spark.read.schema("shard int, doc_id long, ids array<int>").orc(path)
     rows = stored.mapInArrow(measure, "shard int, doc_id long, n_tokens long, ids_crc32 long")
+    rows = write_table(rows, new_scratch_path(spark, "token-measures"))  # read twice below
     # One row per file is added up in order, then each file on its own.
     before = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total")).withColumn(
         "before", F.sum("total").over(Window.orderBy("shard")) - F.col("total")).select("shard", "before")
