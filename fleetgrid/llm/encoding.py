@@ -73,13 +73,17 @@ class PieceCache:
 
 
 class TextEncoder(PieceCache):
-    """Byte-level BPE; ``path`` is a tokenizer file that every machine has."""
+    """Byte-level BPE; ``path`` is a tokenizer file that every machine has.
 
-    def __init__(self, path: str):
+    Names of special tokens in a text become these tokens, as the tokenizer does
+    by default, or are spelled out like other text with ``spell_special``.
+    """
+
+    def __init__(self, path: str, spell_special: bool = False):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = spell_special
         self.sizes = self.token_bytes()
 
     def token_bytes(self) -> np.ndarray:

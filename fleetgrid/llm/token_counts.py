@@ -31,7 +31,7 @@ def count_section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from fleetgrid.llm.encoding import TextEncoder
-        encoder = TextEncoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file, spell_special=True)
         sizes = encoder.sizes
         for batch in wh.text_blocks(batches):
             raw, offsets = wh.text_bytes(batch.column("text"))

@@ -12,7 +12,7 @@ from fleetgrid.llm.token_files import read_token_index, write_token_files
 
 TEXTS = ["Two  spaces, it's fine\n\nNew line. ", None, "", " ", "a b  c  d e　 f", "été à la  carte à", "don 's 's",
          "<|endoftext|> in text", "tab\t x\r\n y", "x" * 5000 + " end", "日本 語 です 🙂 ok", "word " * 3000, "\n", "a\n\nb", "\n\n\n x \n",
-         "to à to\x85 to \x1c to", " lead", "trail ", "word " * 3000]
+         "a <|endoftext|> b", "x<|endoftext|>y <|endoftext|><|endoftext|>  <|endoftext|>\n", "to à to\x85 to \x1c to", " lead", "trail ", "word " * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,12 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module")
 def expected(tokenizer_file):
+    t = Tokenizer.from_file(tokenizer_file)
+    return [t.encode(x or "", add_special_tokens=False) for x in TEXTS]
+
+
+@pytest.fixture(scope="module")
+def expected_spelled(tokenizer_file):
     t = Tokenizer.from_file(tokenizer_file)
     t.encode_special_tokens = True
     return [t.encode(x or "", add_special_tokens=False) for x in TEXTS]
@@ -43,9 +49,9 @@ def test_files_hold_the_library_ids(spark, tokenizer_file, expected, tmp_path):
         write_token_files(frame(spark), f"{tmp_path}/ids", tokenizer_file)
 
 
-def test_section_counts_follow_the_library_offsets(spark, tokenizer_file, expected):
+def test_section_counts_follow_the_library_offsets(spark, tokenizer_file, expected_spelled):
     rows = count_section_tokens(frame(spark).coalesce(1), tokenizer_file).collect()
-    for i, (text, e) in enumerate(zip(TEXTS, expected)):
+    for i, (text, e) in enumerate(zip(TEXTS, expected_spelled)):
         own = sorted((r for r in rows if r.doc_id == 100 - 3 * i), key=lambda r: r.section)
         lines = (text or "").encode().splitlines(keepends=True) if "\r" not in (text or "") else None
         assert sum(r.n_tokens for r in own) == len(e.ids)
