@@ -1,8 +1,8 @@
 """Text quality by voting among the nearest labelled texts.
 
-A text is described by how its characters follow one another (classes of
-characters, with runs taken as one) and by how often a word repeats the word
-before it. Latent-semantic analysis of a bounded sample of labelled texts turns
+A text is described by its words (counted by hash), by how its characters follow
+one another (classes of characters, with runs taken as one) and by how often a
+word repeats the word before it. Latent-semantic analysis of a bounded sample of labelled texts turns
 these counts into short vectors. The labelled vectors are broadcast; every text
 is compared with all of them by exact cosine products, one block at a time, and
 its nearest neighbours vote with the weight of their similarity.
@@ -24,7 +24,9 @@ CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"01234
            b".", b",;:", b"!?", b"'\"`()[]{}<>", b"*#$%&|~^=+_\\/@", b"-")
 N_CLASSES = len(CLASSES) + 1
 REPEATS = 4
-N_TERMS = N_CLASSES ** 3 + REPEATS
+N_SHAPES = N_CLASSES ** 3 + REPEATS
+N_WORDS = 4096  # counters that words share by hash
+N_TERMS = N_SHAPES + N_WORDS
 CLASS_OF = np.zeros(256, dtype=np.int64)
 for _i, _chars in enumerate(CLASSES):
     CLASS_OF[list(_chars)] = _i
@@ -63,16 +65,21 @@ def term_counts(column: pa.Array) -> np.ndarray:
     owner = np.repeat(np.arange(texts), np.diff(first))
     for back in range(1, REPEATS + 1):  # the same word one to four words ago
         again = (words[back:] == words[:-back]) & (owner[back:] == owner[:-back])
-        counts[:, N_TERMS - back] = np.bincount(owner[back:][again], minlength=texts)
+        counts[:, N_SHAPES - back] = np.bincount(owner[back:][again], minlength=texts)
+    slot = N_SHAPES + (words % np.uint64(N_WORDS)).astype(np.int64)
+    counts += np.bincount(owner * N_TERMS + slot, minlength=texts * N_TERMS).reshape(texts, N_TERMS)
     return counts
 
 
 def _weighted(counts: np.ndarray) -> np.ndarray:
-    x = np.sqrt(counts.astype(np.float32))
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    """Shape and words count alike, however many terms a text has of each."""
+    x = np.sqrt(counts, dtype=np.float32)
+    for part in (x[:, :N_SHAPES], x[:, N_SHAPES:]):
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+    return x
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: int = 32) -> Neighbours:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: int = 128) -> Neighbours:
     """Fits the neighbours on at most ``per_label`` texts of each label.
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, label`` (1 or 0;
@@ -99,8 +106,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
     x = _weighted(np.array([np.frombuffer(r.terms, np.int32) for r in sample]).reshape(len(y), N_TERMS))
     weights = np.log((1 + len(y)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
     x = x * weights
-    _, axes = np.linalg.eigh((x.T @ x).astype(np.float64))
-    axes = axes[:, ::-1][:, :dimensions].astype(np.float32)
+    # The axes of the terms follow from those of the texts, which are fewer.
+    power, along = np.linalg.eigh((x @ x.T).astype(np.float64))
+    strong = np.flatnonzero(power > 1e-6 * power.max(initial=0))[::-1][:dimensions]
+    axes = x.T @ (along[:, strong] / np.sqrt(power[strong])).astype(np.float32)
     vectors = x @ axes
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     seen = np.array([(y == label).sum() for label in (0, 1)])
@@ -127,15 +136,15 @@ def score_counts(model: Neighbours, counts: np.ndarray, nearest: int) -> np.ndar
 def score(docs: DataFrame, model: Neighbours, nearest: int = 25) -> DataFrame:
     """``doc_id, score`` for every text: the likelihood of label 1, from 0 to 1.
 
-    Null, empty and one-character texts have no terms and get the share of
+    Texts without words get the share of
     label 1 among the labels, or 0.5 without labels. Equal texts score equally.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * per_label vectors
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wh.text_blocks(batches, block_bytes=1 << 20):
-            values = [score_counts(shared.value, term_counts(batch.column("text").slice(i, 1000)), nearest)
-                      for i in range(0, batch.num_rows, 1000)]
+            values = [score_counts(shared.value, term_counts(batch.column("text").slice(i, 250)), nearest)
+                      for i in range(0, batch.num_rows, 250)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.concatenate(values))], names=["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

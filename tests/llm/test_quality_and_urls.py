@@ -30,6 +30,17 @@ def test_votes_separate_texts_that_were_held_out(spark):
     assert all((got[i] >= 0.5) == bool(i % 2) for i in range(200, 400))
 
 
+def test_votes_follow_wording_in_texts_of_one_shape(spark):
+    rnd = random.Random(6)
+    good, poor = ["river", "stone", "green", "train", "house", "cloud"], ["cheap", "pills", "order", "money", "click", "bonus"]
+    shared = ["under", "every", "about", "which", "there", "other"]
+    texts = [" ".join(rnd.choice(shared + (good if i % 2 else poor)) for _ in range(60)) + "." for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
+    model = quality.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, label int"))
+    got = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
+    assert all((got[i] >= 0.5) == bool(i % 2) for i in range(200, 400))
+
+
 def test_odd_texts_and_missing_labels_get_defined_scores(spark):
     odd = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, "x", ""), (4, "a b " * 500_000, ""), (None, "some text", "")], DOCS)
     nothing = spark.createDataFrame([], "doc_id long, label int")
