@@ -33,30 +33,34 @@ def range_rect(df: DataFrame, lon_min: float, lon_max: float, lat_min: float, la
     return df.filter(in_box(F.col(lon), F.col(lat), lon_min, lon_max, lat_min, lat_max))
 
 
+def _out_of_range(lon: Column, lat: Column) -> Column:
+    """Positions beyond the degree range: the distance formulas wrap them round the globe."""
+    return (lon < -180) | (lon > 180) | (lat < -90) | (lat > 90)
+
+
 def circle_prefilter(center_lon: float, center_lat: float, radius_m: float,
                      lon: Column, lat: Column) -> Column | None:
     """A box that contains every position closer than ``radius_m`` to the centre.
 
     Padded by 0.1% plus a metre so that rounding never cuts off a qualifying row.
-    Returns None when no useful box exists (circle over a pole or across 180 degrees).
+    Positions out of degree range always pass. Returns None when the circle covers
+    half the globe; circles over a pole or across 180 degrees are bounded by latitude only.
     """
     delta = (radius_m * 1.001 + 1.0) / EARTH_RADIUS_M
     if delta >= math.pi / 2:
         return None
     dlat = math.degrees(delta)
     lat_lo, lat_hi = center_lat - dlat, center_lat + dlat
-    if lat_lo <= -90 or lat_hi >= 90:
-        return (lat >= lat_lo) & (lat <= lat_hi)
-    # Widest longitude span at the latitude of the circle's edge nearest a pole.
-    phi = math.radians(max(abs(lat_lo), abs(lat_hi)))
-    s = math.sin(delta) / math.cos(phi)
-    if s >= 1:
-        return (lat >= lat_lo) & (lat <= lat_hi)
-    dlon = math.degrees(math.asin(s)) * 1.001 + 1e-6
-    lon_lo, lon_hi = center_lon - dlon, center_lon + dlon
-    if lon_lo < -180 or lon_hi > 180:
-        return (lat >= lat_lo) & (lat <= lat_hi)
-    return (lon >= lon_lo) & (lon <= lon_hi) & (lat >= lat_lo) & (lat <= lat_hi)
+    box = (lat >= lat_lo) & (lat <= lat_hi)
+    if lat_lo > -90 and lat_hi < 90:
+        # Widest longitude span at the latitude of the circle's edge nearest a pole.
+        s = math.sin(delta) / math.cos(math.radians(max(abs(lat_lo), abs(lat_hi))))
+        if s < 1:
+            dlon = math.degrees(math.asin(s)) * 1.001 + 1e-6
+            lon_lo, lon_hi = center_lon - dlon, center_lon + dlon
+            if lon_lo >= -180 and lon_hi <= 180:
+                box = box & (lon >= lon_lo) & (lon <= lon_hi)
+    return box | _out_of_range(lon, lat)
 
 
 def swapped_prefilter(center_lon: float, center_lat: float, radius_m: float,
@@ -77,7 +81,7 @@ def swapped_prefilter(center_lon: float, center_lat: float, radius_m: float,
     if abs(center_lon) + dlon >= 180 or abs(center_lat) + dlat >= 90:
         return None
     return (in_box(lon, lat, center_lon - dlon, center_lon + dlon, center_lat - dlat, center_lat + dlat)
-            | (lon < -180) | (lon > 180) | (lat < -90) | (lat > 90))
+            | _out_of_range(lon, lat))
 
 
 def range_circle(df: DataFrame, center_lon: float, center_lat: float, radius_m: float,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.wallclock import to_second
+from fleetgrid.sources.exports import parse_time
 
 STORE_COLUMNS = ["row_key", "spatio_temporal", "attribute", "others"]
 
@@ -59,6 +60,26 @@ def merge(existing: DataFrame, incoming: DataFrame, incoming_order: list[Column]
             .select(*STORE_COLUMNS).sortWithinPartitions("row_key"))
 
 
+def newest_per_key(incoming: DataFrame, order: list[str]) -> DataFrame:
+    """Per row_key the row greatest in ``order``; only the store columns stay."""
+    best = F.max(F.struct(*order, *STORE_COLUMNS[1:])).alias("_best")
+    return incoming.groupBy("row_key").agg(best).select("row_key", *[f"_best.{c}" for c in STORE_COLUMNS[1:]])
+
+
+def changes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What an upsert of ``incoming`` (one row per key) adds to the store or alters.
+
+    One row per new or altered key: ``row_key``, ``change`` (``added`` or
+    ``changed``) and the store columns as the upsert leaves them. Nulls equal nulls,
+    so a row that the store already holds gives none.
+    """
+    old = existing.select("row_key", F.struct(*STORE_COLUMNS[1:]).alias("_old"))
+    same = F.struct(*STORE_COLUMNS[1:]).eqNullSafe(F.col("_old"))
+    return (incoming.join(old, "row_key", "left").filter(F.col("_old").isNull() | ~same)
+            .select("row_key", F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+                    *STORE_COLUMNS[1:]))
+
+
 def scan_positions(store: DataFrame) -> DataFrame:
     """row_key, lon and lat of every stored row (reads only those nested fields)."""
     return store.select("row_key", F.col("spatio_temporal.longitude").alias("lon"),
@@ -73,14 +94,11 @@ def plan_time_scan(store: DataFrame, plan_no: str, start: str, end: str) -> Data
     """
     prefix = plan_no + "_"
     key = F.col("row_key")
-    key_time = F.substring(key, len(prefix) + 1, 19)
-    ts = F.when(key_time.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-                F.try_to_timestamp(key_time, F.lit(KEY_TIME_FORMAT)))
     return (store.filter((key >= F.lit(prefix + start)) & (key <= F.lit(prefix + end)))
             .filter(key.startswith(prefix) & (F.length(key) == len(prefix) + 19))
-            .withColumn("_t", ts)
-            .filter(F.col("_t").isNotNull())
-            .select("row_key", F.to_timestamp_ntz(key_time, F.lit(KEY_TIME_FORMAT)).alias("ts"),
+            .withColumn("ts", parse_time(F.substring(key, len(prefix) + 1, 19)))
+            .filter(F.col("ts").isNotNull())
+            .select("row_key", "ts",
                     F.col("spatio_temporal.longitude").alias("lon"),
                     F.col("spatio_temporal.latitude").alias("lat"),
                     F.col("attribute.speed").alias("speed")))

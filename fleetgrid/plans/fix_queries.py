@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y
 from fleetgrid.functions.wallclock import hour_start
-from fleetgrid.operators import dedup, dwell, filters, paths
+from fleetgrid.operators import dedup, dwell, filters, paths, visits
 from fleetgrid.plans.params import (BOX, DEPOT_LAT, DEPOT_LON, PREVIEW_ROWS, RADIUS_M, TOP_K,
                                    YARD_PLAN)
 from fleetgrid.sources.tables import FIX_COLUMNS, read_table
@@ -131,3 +131,14 @@ def hourly_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_fixes"), F.countDistinct("plan_no").alias("n_plans"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "n_fixes", "n_plans"))
+
+
+def fix_visits_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate visits of each plan to the inspection box: a visit ends where the
+    next fix inside comes more than ten minutes later."""
+    return visits.visits(filters.range_rect(_fixes(spark, tables_dir), **BOX), gap_seconds=600)
+
+
+def stops_from_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where trucks stood still for three minutes or more, and for how long."""
+    return visits.stops(_fixes(spark, tables_dir), gap_seconds=600, least_seconds=180)

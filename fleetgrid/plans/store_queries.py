@@ -80,3 +80,11 @@ def keyed_store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     incoming = keyed.to_keyed_rows(valid, carry=["src_file", "line_no"])
     merged = keyed.merge(store, incoming, [F.col("src_file"), F.col("line_no")])
     return sinks.write_table(merged, f"{base}/store")
+
+
+def store_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fixes that a load of the export lines adds or alters, for jobs that
+    then need to process only these."""
+    incoming = keyed.to_keyed_rows(exports.load_fixes(read_table(spark, tables_dir, "fix_lines")),
+                                   carry=["src_file", "line_no"])
+    return keyed.changes(_store(spark, tables_dir), keyed.newest_per_key(incoming, ["src_file", "line_no"]))
