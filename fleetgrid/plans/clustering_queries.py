@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y, wgs84_lat, wgs84_lon
-from fleetgrid.operators import kmeans
+from fleetgrid.functions.wallclock import millis_between
+from fleetgrid.operators import kmeans, percentiles
 from fleetgrid.session import new_scratch_path
 from fleetgrid.sources import sinks
 from fleetgrid.sources.tables import FIX_COLUMNS, read_table
@@ -95,3 +96,20 @@ def cluster_points_to_wgs84(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.col("x").isNotNull() & F.col("y").isNotNull()
     return pts.select("point_id", "x", "y", F.when(ok, wgs84_lon(F.col("x"))).alias("lon"),
                       F.when(ok, wgs84_lat(F.col("y"))).alias("lat"))
+
+
+def stop_dwell_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long all plans together stayed in each learned stop area."""
+    labelled = label_fixes_by_learned_centers(spark, tables_dir).filter(F.col("ts").isNotNull())
+    spans = labelled.groupBy("cluster_id", "plan_no").agg(millis_between(F.min("ts"), F.max("ts")).alias("dwell_ms"))
+    return spans.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_plans"), F.sum("dwell_ms").alias("total_dwell_ms"))
+
+
+def trips_between_stop_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many plans ran from one learned stop area to another, and their median duration."""
+    labelled = label_fixes_by_learned_centers(spark, tables_dir).filter(F.col("ts").isNotNull())
+    place = F.struct("ts", "lon", "lat", "cluster_id")
+    trips = labelled.groupBy("plan_no").agg(F.min(place).alias("a"), F.max(place).alias("b")).select(
+        F.col("a.cluster_id").alias("from_cluster"), F.col("b.cluster_id").alias("to_cluster"),
+        millis_between(F.col("a.ts"), F.col("b.ts")).alias("ms"))
+    return percentiles.exact_percentiles(trips, ["from_cluster", "to_cluster"], "ms", {"median_ms": 0.5}, count="n_plans")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y, segment_distance
-from fleetgrid.operators import grid, matching
+from fleetgrid.operators import grid, matching, percentiles, roadtree, routes
 from fleetgrid.session import new_scratch_path
 from fleetgrid.sources import sinks
 from fleetgrid.sources.tables import FIX_COLUMNS, read_table
@@ -87,7 +87,7 @@ def point_road_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point scored against each candidate road of its trajectory."""
     roads_m = matching.roads_mercator(_roads(spark, tables_dir))
     pts = _with_xy(_located_points(spark, tables_dir)).repartition(
-        matching.fan_out_partitions(spark), "traj_id", "seq")
+        roadtree.fan_out_partitions(spark), "traj_id", "seq")
     pairs = pts.join(_candidates(spark, tables_dir, COARSE_GRID), "traj_id").join(roads_m, "road_id")
     return pairs.select("traj_id", "seq", "road_id",
                         segment_distance("x", "y", "ax", "ay", "bx", "by").alias("dist_m"))
@@ -104,11 +104,10 @@ def nearest_road_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _exact_points(spark, tables_dir).select("traj_id", "seq", "road_id", "dist_m")
 
 
-def _nearest_grid(spark: SparkSession, tables_dir: str, n: int, exact: DataFrame | None = None) -> DataFrame:
-    roads_m = matching.roads_mercator(_roads(spark, tables_dir))
+def _nearest_grid(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    roads = _roads(spark, tables_dir)
     pts = _with_xy(_located_points(spark, tables_dir))
-    return matching.nearest_candidate(pts, _candidates(spark, tables_dir, n), roads_m,
-                                      ["traj_id", "seq"], "traj_id", exact=exact)
+    return matching.nearest_in_visited_cells(pts, roads, grid.fetch_extent(roads), n, "traj_id")
 
 
 def nearest_road_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,15 +116,10 @@ def nearest_road_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matcher_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points where the grid matcher's road is missing or differs from the exact one.
-
-    The exact matches are computed once and also feed the grid matcher's
-    exact-first step.
-    """
-    matched = _exact_points(spark, tables_dir).select("traj_id", "seq", "x", "y", "road_id", "dist_m")
-    exact = matched.select("traj_id", "seq", F.col("road_id").alias("exact_road_id"),
-                           F.col("dist_m").alias("exact_dist_m"))
-    approx = _nearest_grid(spark, tables_dir, COARSE_GRID, exact=matched).select(
+    """Points where the grid matcher's road is missing or differs from the exact one."""
+    exact = _exact_points(spark, tables_dir).select(
+        "traj_id", "seq", F.col("road_id").alias("exact_road_id"), F.col("dist_m").alias("exact_dist_m"))
+    approx = _nearest_grid(spark, tables_dir, COARSE_GRID).select(
         "traj_id", "seq", F.col("road_id").alias("grid_road_id"), F.col("dist_m").alias("grid_dist_m"))
     both = exact.join(approx, ["traj_id", "seq"], "left")
     return both.filter(F.col("grid_road_id").isNull()
@@ -230,17 +224,28 @@ def match_plan_fixes_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct (plan, position) pairs.
     """
     roads = _roads(spark, tables_dir)
-    extent = grid.fetch_extent(roads)
-    roads_m = matching.roads_mercator(roads)
     pos = (read_table(spark, tables_dir, "fixes")
            .filter(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .select("plan_no", "lon", "lat").distinct())
-    cands = grid.candidate_roads(pos, grid.road_cells(roads, extent, COARSE_GRID), extent, COARSE_GRID,
-                                 group="plan_no")
-    matched = matching.nearest_candidate(_with_xy(pos), cands, roads_m, ["plan_no", "lon", "lat"],
-                                         "plan_no")
-    sets = (matched.filter(F.col("road_id").isNotNull()).groupBy("plan_no")
-            .agg(F.array_sort(F.collect_set("road_id")).alias("road_ids")))
-    plans = pos.select("plan_no").distinct()
-    return (plans.join(sets, "plan_no", "left")
-            .select("plan_no", F.coalesce("road_ids", F.array().cast("array<bigint>")).alias("road_ids")))
+    matched = matching.nearest_in_visited_cells(_with_xy(pos), roads, grid.fetch_extent(roads), COARSE_GRID, "plan_no")
+    return (matched.groupBy("plan_no").agg(F.array_sort(F.collect_set("road_id")).alias("road_ids")))
+
+
+def road_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile speed of the fixes on each road, by hour of day.
+
+    Fixes that mark a missing speed or position (negative, or exactly 0, 0) are left out.
+    """
+    usable = ((F.abs("lat") < 90) & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0))
+              & F.col("ts").isNotNull() & (F.col("speed") >= 0))
+    fixes = read_table(spark, tables_dir, "fixes").filter(usable).select("lon", "lat", "speed", F.hour("ts").alias("hour"))
+    snapped = matching.nearest_road(_with_xy(fixes), matching.roads_mercator(_roads(spark, tables_dir)))
+    return percentiles.exact_percentiles(snapped.filter(F.col("road_id").isNotNull()), ["road_id", "hour"], "speed",
+                                         {"median_speed": 0.5, "p90_speed": 0.9}, count="n_fixes")
+
+
+def most_similar_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each trajectory the other one whose set of roads is most like its own."""
+    used = _exact_points(spark, tables_dir).filter(F.col("road_id").isNotNull()).select("traj_id", "road_id")
+    return routes.most_similar(used, "traj_id", "road_id").select(
+        "traj_id", F.col("similar_id").alias("similar_traj_id"), "n_shared", "similarity")

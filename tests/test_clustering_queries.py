@@ -5,7 +5,8 @@ from fleetgrid.plans import clustering_queries
 from tests.oracle import assert_same
 
 CASES = ["assign_to_seed_centers", "centers_from_seed_assignment", "kmeans_job", "kmeans_centers",
-         "kmeans_cost_by_round", "kmeans_fix_positions", "label_fixes_by_learned_centers"]
+         "kmeans_cost_by_round", "kmeans_fix_positions", "label_fixes_by_learned_centers",
+         "stop_dwell_by_cluster", "trips_between_stop_areas"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -1,7 +1,10 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgrid.operators import grid, matching
+from fleetgrid.operators import grid, matching, routes
 from fleetgrid.plans import matching_queries
 from tests.oracle import assert_same
 
@@ -10,7 +13,7 @@ CASES = [
     "trajectory_points_long", "trajectory_candidate_roads", "point_road_distances",
     "nearest_road_exact", "nearest_road_grid", "matcher_disagreement", "grid_map_matching_job",
     "grid_map_matching_fine", "exact_map_matching_job", "fix_nearest_road", "road_fix_counts",
-    "match_plan_fixes", "match_plan_fixes_grid",
+    "match_plan_fixes", "match_plan_fixes_grid", "road_speed_profile", "most_similar_route",
 ]
 
 
@@ -19,7 +22,7 @@ def test_matches_brute_force_sql(spark, sf0001, name):
     assert_same(getattr(matching_queries, name)(spark, sf0001), sf0001, name)
 
 
-@pytest.mark.parametrize("name", ["nearest_road_exact", "grid_map_matching_job", "fix_nearest_road"])
+@pytest.mark.parametrize("name", ["nearest_road_exact", "grid_map_matching_job", "fix_nearest_road", "most_similar_route"])
 def test_odd_rows_match_brute_force_sql(spark, odd_dir, name):
     assert_same(getattr(matching_queries, name)(spark, odd_dir), odd_dir, name)
 
@@ -58,8 +61,7 @@ def test_grid_matcher_misses_and_trajectory_dependence(spark):
     routes = {r["traj_id"]: r["ids"] for r in exact.groupBy("traj_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "road_id"))).getField("road_id").alias("ids")).collect()}
     assert routes == {1: [1], 2: [1, 1, 2], 3: [2], 4: [1]}
-    cands = grid.candidate_roads(pts, grid.road_cells(roads, extent, 10), extent, 10)
-    approx = matching.nearest_candidate(pts, cands, roads_m, ["traj_id", "seq"], "traj_id")
+    approx = matching.nearest_in_visited_cells(pts, roads, extent, 10, "traj_id")
     sets = {r["traj_id"]: r["ids"] for r in approx.groupBy("traj_id").agg(
         F.array_sort(F.collect_set("road_id")).alias("ids")).collect()}
     assert sets == {1: [2], 2: [1, 2], 3: [], 4: [1]}
@@ -83,3 +85,41 @@ def test_no_roads_gives_nulls(spark):
     out = matching.nearest_road(pts, matching.roads_mercator(roads.limit(0)))
     assert out.count() == pts.count()
     assert out.filter(F.col("road_id").isNotNull()).count() == 0
+
+
+def test_far_positions_and_stray_roads_match_by_brute_force(spark):
+    # Positions in micro-degrees by mistake, on the other side of the earth, between ties, and a road far from all others.
+    rows = [(i, "x", 113.0 + i / 50, 34.0 + i % 7 / 20, 113.01 + i / 50, 34.0 + i % 5 / 20) for i in range(60)] + [
+        (100, "x", -70.0, -33.0, -70.0, -33.0), (101, "x", 113.0, 34.0, 113.01, 34.0)]
+    roads_m = matching.roads_mercator(spark.createDataFrame(
+        rows, "road_id long, road_class string, start_lon double, start_lat double, end_lon double, end_lat double"))
+    spots = [(113.5e6, 34.0), (-113.5e6, 34.0), (0.0, 0.0), (-66.0, -34.0), (113.0, 34.0), (113.33, 34.17), (200.0, 89.0), (113.0, -89.0)]
+    pts = matching_queries._with_xy(spark.createDataFrame(spots + spots[:2] + [(1.0, 95.0), (None, 1.0)], "lon double, lat double"))
+    net = roads_m.collect()
+
+    def nearest(x, y):
+        def distance(r):
+            dx, dy = r.bx - r.ax, r.by - r.ay
+            t = min(1, max(0, ((x - r.ax) * dx + (y - r.ay) * dy) / (dx * dx + dy * dy))) if dx or dy else 0
+            return math.hypot(x - r.ax - t * dx, y - r.ay - t * dy)
+        return min((round(distance(r), 3), r.road_id) for r in net)[1]
+    got = matching.nearest_road(pts, roads_m).collect()
+    assert len(got) == len(spots) + 4
+    for r in got:
+        assert r.road_id == (None if r.x is None else nearest(r.x, r.y)), r
+
+
+def test_best_matches_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(7)
+    sets = {i: {rng.randrange(rng.choice([5, 40])) for _ in range(rng.randrange(0, 12))} for i in range(120)}
+    sets |= {200: {1, 2, 3}, 201: {1, 2, 3}, 202: {1, 2, 3}, 203: {999}, 204: {1000, 0}, 205: set()}
+    rows = spark.createDataFrame([(i, m) for i, s in sets.items() for m in s] + [(1, None), (200, 1)], "id long, m long")
+    want = {}
+    for i, s in sets.items():
+        scored = [(-len(s & t) / len(s | t), j, len(s & t)) for j, t in sets.items() if j != i and s & t]
+        if scored:
+            best = min(scored)
+            want[i] = (best[1], best[2], round(-best[0], 9))
+    got = {r.id: (r.similar_id, r.n_shared, round(r.similarity, 9)) for r in routes.most_similar(rows, "id", "m").collect()}
+    assert got == want
+    assert routes.most_similar(rows.limit(0), "id", "m").count() == 0
