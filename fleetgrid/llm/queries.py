@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.llm import (decontaminate, exact_copies, jaccard, licences, pieces, quality, repeats, token_counts,
-                           token_files, url_reputation)
+from fleetgrid.llm import (decontaminate, exact_copies, importance, jaccard, licences, phrases, pieces, quality, repeats,
+                           sharding, token_counts, token_files, url_reputation)
 from fleetgrid.llm.tables import read
 from fleetgrid.session import new_scratch_path
 
@@ -100,3 +100,20 @@ def encode_pieces(docs: DataFrame) -> DataFrame:
     model = tokenizer("piece_bpe_32k.model")
     return pieces.decode(pieces.encode(docs, model), model).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of eight equal shards each document belongs to; its id and the number of shards decide."""
+    return sharding.assign_shards(read(spark, tables_dir, "documents"), [1.0] * 8).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best in each language."""
+    return phrases.find_phrases(read(spark, tables_dir, "documents"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark items."""
+    drawn = importance.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), longest=1, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
