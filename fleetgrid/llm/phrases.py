@@ -24,8 +24,8 @@ from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
 # Bytes of text whose runs one automaton holds, and whose runs one task unites.
-BLOCK_BYTES = 8 << 20
-RANGE_BYTES = 24 << 20
+BLOCK_BYTES = 4 << 20
+RANGE_BYTES = 12 << 20
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 
@@ -87,7 +87,8 @@ def _build(batch: pa.RecordBatch, longest: int, bits: int) -> pa.RecordBatch | N
 
 
 def _cut(above: np.ndarray, symbol: np.ndarray, weight: np.ndarray, owner: np.ndarray, symbols: pa.Array) -> pa.RecordBatch:
-    """One row per range with its arcs and those that lead to them, which weigh nothing there."""
+    """One row per range with its arcs and those that lead to them, which weigh nothing there.
+    ``above`` holds differences, most of which are 0 or 1 and compress well."""
     total = len(above)
     own = owner * total + np.arange(total)
     needed, arc, whose = [own], np.arange(total), owner
@@ -104,6 +105,8 @@ def _cut(above: np.ndarray, symbol: np.ndarray, weight: np.ndarray, owner: np.nd
     first = np.flatnonzero(np.diff(whose, prepend=-1))
     start = np.repeat(first, np.diff(np.append(first, len(keys))))
     up = np.where(above[arc] >= 0, np.searchsorted(keys, whose * total + above[arc]) - start, -1)
+    up[1:] -= up[:-1].copy()
+    up[first[1:]] = -1
     used, which = np.unique(whose * len(symbols) + symbol[arc], return_inverse=True)
     first_symbol = np.searchsorted(used // len(symbols), whose[first])
     which = which - np.repeat(first_symbol, np.diff(np.append(first, len(keys))))
@@ -126,14 +129,17 @@ def _unite(group: pa.Table, least: int) -> pa.Table:
 
     names, symbol_counts = flat("symbols")
     coded = names.dictionary_encode()
-    above, arcs = flat("above")
-    shift = np.repeat(np.cumsum(arcs) - arcs, arcs)
-    above = above.to_numpy().astype(np.int64)
-    above = np.where(above >= 0, above + shift, -1)
-    symbol = coded.indices.to_numpy()[flat("symbol")[0].to_numpy() + np.repeat(np.cumsum(symbol_counts) - symbol_counts, arcs)].astype(np.int64)
-    weight = flat("weight")[0].to_numpy().astype(np.int64)
+    steps, arcs = flat("above")
+    shift = np.cumsum(arcs) - arcs
+    above = np.cumsum(steps.to_numpy(), dtype=np.int64)
+    inner = above - np.repeat(np.append(0, above[shift[1:] - 1]), arcs)
+    above = np.where(inner >= 0, inner + np.repeat(shift, arcs), -1).astype(np.int32)
+    del inner
+    symbol = flat("symbol")[0].to_numpy() + np.repeat(np.cumsum(symbol_counts) - symbol_counts, arcs)
+    symbol = coded.indices.to_numpy()[symbol]
+    weight = flat("weight")[0].to_numpy()
     n = len(coded.dictionary)
-    state = np.full(len(above), -1)
+    state = np.full(len(above), -1, dtype=np.int32)
     at = np.flatnonzero(above < 0)
     level, source, phrases = 0, np.zeros(len(at), dtype=np.int64), None
     langs, runs, sizes, counts = [], [], [], []
@@ -157,7 +163,7 @@ def _unite(group: pa.Table, least: int) -> pa.Table:
         inside = np.zeros(len(above), dtype=bool)
         inside[at] = True
         at = np.flatnonzero((above >= 0) & inside[above])
-        source, level = state[above[at]], level + 1
+        source, level = state[above[at]].astype(np.int64), level + 1
     return pa.table([pa.array(langs, pa.string()), pa.array(runs, pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
                     names=["lang", "phrase", "size", "n"])
 

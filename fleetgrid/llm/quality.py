@@ -71,9 +71,20 @@ def term_counts(column: pa.Array) -> np.ndarray:
     return counts
 
 
+def _dense(sample: pa.Table) -> np.ndarray:
+    """The counts of all terms, from lists of those that occur."""
+    x = np.zeros((len(sample), N_TERMS), dtype=np.float32)
+    for terms, times, rows in zip(sample.column("terms").chunks, sample.column("times").chunks,
+                                  np.split(x, np.cumsum([len(c) for c in sample.column("terms").chunks])[:-1])):
+        text = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
+        rows[text, terms.flatten().to_numpy()] = times.flatten().to_numpy()
+    return x
+
+
 def _weighted(counts: np.ndarray) -> np.ndarray:
-    """Shape and words count alike, however many terms a text has of each."""
-    x = np.sqrt(counts, dtype=np.float32)
+    """Shape and words count alike, however many terms a text has of each. Counts in
+    single precision are changed in place."""
+    x = np.sqrt(counts, out=counts) if counts.dtype == np.float32 else np.sqrt(counts, dtype=np.float32)
     for part in (x[:, :N_SHAPES], x[:, N_SHAPES:]):
         part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
     return x
@@ -95,22 +106,27 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wh.text_blocks(batches):
-            rows = term_counts(batch.column("text")).astype(np.int32)
-            yield pa.record_batch([batch.column("label"), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                  names=["label", "terms"])
+            counts = term_counts(batch.column("text"))
+            text, term = np.nonzero(counts)  # a text has few of all terms
+            ends = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=len(counts)))).astype(np.int32))
+            yield pa.record_batch([batch.column("label"), pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int32))),
+                                   pa.ListArray.from_arrays(ends, pa.array(counts[text, term].astype(np.int32)))],
+                                  names=["label", "terms", "times"])
 
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(picked), "doc_id").select("text", "label")  # at most 2 * per_label ids
-              .mapInArrow(count, "label int, terms binary").collect())
-    y = np.array([r.label for r in sample], dtype=np.float32)
-    x = _weighted(np.array([np.frombuffer(r.terms, np.int32) for r in sample]).reshape(len(y), N_TERMS))
-    weights = np.log((1 + len(y)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
-    x = x * weights
+              .mapInArrow(count, "label int, terms array<int>, times array<int>").toArrow().combine_chunks())
+    y = sample.column("label").to_numpy().astype(np.float32)
+    x = _weighted(_dense(sample))
+    weights = np.log((1 + len(y)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    x *= weights
     # The axes of the terms follow from those of the texts, which are fewer.
-    power, along = np.linalg.eigh((x @ x.T).astype(np.float64))
+    power, along = np.linalg.eigh(x @ x.T)
     strong = np.flatnonzero(power > 1e-6 * power.max(initial=0))[::-1][:dimensions]
-    axes = x.T @ (along[:, strong] / np.sqrt(power[strong])).astype(np.float32)
+    along = along[:, strong] / np.sqrt(power[strong])
+    axes = x.T @ along
     vectors = x @ axes
+    del x
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     seen = np.array([(y == label).sum() for label in (0, 1)])
     votes = np.array([totals.get(label, 0) / max(1, seen[label]) for label in (0, 1)], dtype=np.float32)
