@@ -30,6 +30,7 @@ from fleetgrid.sources.sinks import write_table
 # Counters of how common n-grams are; they share counters by hash, which can only
 # make the order less sharp, never the result wrong.
 COUNTER_BITS = 18
+# A sketch has at least this many longs, and so many that a text has half as many n-grams as bits.
 SKETCH_LONGS = 16
 
 
@@ -77,9 +78,11 @@ def _signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
             np.cumsum(grams, out=sums[0, 1:])
             np.cumsum(wh.mix(grams ^ np.uint64(wh.BASE)), out=sums[1, 1:])
             ends = np.append(0, np.cumsum(n))
-            # A bit tells whether an odd number of n-grams fell on it.
-            bits = np.bincount(doc * 64 * SKETCH_LONGS + (grams % np.uint64(64 * SKETCH_LONGS)).astype(np.int64),
-                               minlength=rows * 64 * SKETCH_LONGS) & 1
+            # A bit tells whether an odd number of n-grams fell on it. Sizes are powers of two, so
+            # that the halves of a sketch, laid over each other, are the one of half the size.
+            longs = np.maximum(SKETCH_LONGS, 1 << np.ceil(np.log2(np.maximum(n, 1) / 32)).astype(np.int64).clip(0))
+            at = np.append(0, np.cumsum(longs))
+            bits = np.bincount(at[doc] * 64 + (grams & (longs[doc] * 64 - 1).astype(np.uint64)).astype(np.int64), minlength=at[-1] * 64) & 1
             sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
             order = np.lexsort((grams, common.value[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], doc))
             _, place = wh.spread(n)
@@ -87,7 +90,7 @@ def _signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
             prefix[n == 0] = 0
             chosen = grams[order][place < prefix[doc]]
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)).astype(np.int32)), pa.array(chosen.view(np.int64)))
-            sketches = pa.ListArray.from_arrays(pa.array((np.arange(rows + 1) * SKETCH_LONGS).astype(np.int32)), pa.array(sketch))
+            sketches = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(sketch))
             sum1, sum2 = (pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums[:2])
             yield pa.record_batch([batch.column("doc_id"), pa.array(n), sum1, sum2, sketches, lists],
                                   names=["doc_id", "n", "sum1", "sum2", "sketch", "prefix"])
@@ -118,11 +121,21 @@ def _near(percent: int) -> Column:
     return length & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n")))
 
 
-def _alike(percent: int) -> Column:
-    """Suffix filter: sets differ in at least as many n-grams as their sketches in bits."""
-    total = F.col("x.n") + F.col("y.n")
-    differ = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    return (100 + percent) * (total - differ) >= 2 * percent * total
+def _alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter for pairs ``a, b``: sets differ in at least as many n-grams as their sketches in bits."""
+    for k in "ab":
+        pairs = pairs.join(signed.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")), k)
+
+    def folded(own: str, other: str) -> Column:
+        # Sets of similar size have sketches of the same size, or one of twice the size.
+        half = F.size(other)
+        halves = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(own) > half, halves).otherwise(F.col(own))
+
+    differ = F.aggregate(F.zip_with(folded("s_a", "s_b"), folded("s_b", "s_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
+    total = F.col("n_a") + F.col("n_b")
+    return pairs.filter((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b")
 
 
 def _pair() -> list[Column]:
@@ -171,16 +184,10 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
             .filter("many > 1").select("gram", "doc_id", "pos", "n", F.col("lead.doc_id").alias("lead_id"),
                                        F.col("lead.pos").alias("lead_pos"), F.col("lead.n").alias("lead_n")))
     rows = stored(rows, "shared-ngrams")
-    sketches = signed.select("doc_id", "sketch")
 
     leads = rows.filter("doc_id <> lead_id").select(F.struct("doc_id", "n", "pos").alias("x"), F.struct(
         F.col("lead_id").alias("doc_id"), F.col("lead_n").alias("n"), F.col("lead_pos").alias("pos")).alias("y"))
-    leads = leads.filter(_near(percent)).select("x.doc_id", "x.n", F.col("y.doc_id").alias("lead_id"), F.col("y.n").alias("lead_n")).distinct()
-    leads = leads.join(sketches, "doc_id").withColumnRenamed("sketch", "own_sketch")
-    leads = leads.join(sketches.withColumnRenamed("doc_id", "lead_id"), "lead_id").select(
-        F.struct("doc_id", "n", F.col("own_sketch").alias("sketch")).alias("x"),
-        F.struct(F.col("lead_id").alias("doc_id"), F.col("lead_n").alias("n"), "sketch").alias("y"))
-    first_pairs = stored(leads.filter(_alike(percent)).select(*_pair()).distinct(), "first-pairs")
+    first_pairs = stored(_alike(leads.filter(_near(percent)).select(*_pair()).distinct(), signed, percent), "first-pairs")
     first_links = stored(_verify(first_pairs, texts, size, percent), "first-links")
 
     group = components(first_links).withColumnRenamed("id", "doc_id")
@@ -188,12 +195,12 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
                    .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"), "grouped-ngrams")
     mixed = (apart.groupBy("gram").agg(F.min("group").alias("main"), F.max("group").alias("other"))
              .filter("main <> other").select("gram", "main"))
-    apart = stored(apart.join(mixed, "gram").join(sketches, "doc_id"), "sketched-ngrams")
+    apart = stored(apart.join(mixed, "gram"), "mixed-ngrams")
     # One side leaves out the first group of each n-gram: its members are together already.
     x, y = apart.filter("group <> main").alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
-                  & _near(percent) & _alike(percent)).select(*_pair()).distinct()
-    rest = stored(rest.join(first_pairs, ["a", "b"], "left_anti"), "other-pairs")
+                  & _near(percent)).select(*_pair()).distinct()
+    rest = stored(_alike(rest.join(first_pairs, ["a", "b"], "left_anti"), signed, percent), "other-pairs")
     linked = components(first_links.union(_verify(rest, texts, size, percent)))
     return (members.join(linked, members["first_id"] == linked["id"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "first_id").alias("component_id")))
