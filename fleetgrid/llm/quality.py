@@ -10,6 +10,7 @@ its nearest neighbours vote with the weight of their similarity.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,6 +91,21 @@ def _weighted(counts: np.ndarray) -> np.ndarray:
     return x
 
 
+def _latent(sample: pa.Table, dimensions: int) -> tuple[np.ndarray, ...]:
+    """Weights and axes of the terms, and the vectors and labels of the sampled texts."""
+    y = sample.column("label").to_numpy().astype(np.float32)
+    x = _weighted(_dense(sample))
+    weights = np.log((1 + len(y)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
+    x *= weights
+    # The axes of the terms follow from those of the texts, which are fewer.
+    power, along = np.linalg.eigh(x @ x.T)
+    strong = np.flatnonzero(power > 1e-6 * power.max(initial=0))[::-1][:dimensions]
+    axes = x.T @ (along[:, strong] / np.sqrt(power[strong]))
+    vectors = x @ axes
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return weights, axes, vectors, y
+
+
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: int = 128) -> Neighbours:
     """Fits the neighbours on at most ``per_label`` texts of each label.
 
@@ -115,19 +131,16 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
 
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(picked), "doc_id").select("text", "label")  # at most 2 * per_label ids
-              .mapInArrow(count, "label int, terms array<int>, times array<int>").toArrow().combine_chunks())
-    y = sample.column("label").to_numpy().astype(np.float32)
-    x = _weighted(_dense(sample))
-    weights = np.log((1 + len(y)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
-    x *= weights
-    # The axes of the terms follow from those of the texts, which are fewer.
-    power, along = np.linalg.eigh(x @ x.T)
-    strong = np.flatnonzero(power > 1e-6 * power.max(initial=0))[::-1][:dimensions]
-    along = along[:, strong] / np.sqrt(power[strong])
-    axes = x.T @ along
-    vectors = x @ axes
-    del x
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+              .mapInArrow(count, "label int, terms array<int>, times array<int>"))
+
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), kinds)
+        yield pa.record_batch([pa.array([pickle.dumps(_latent(rows, dimensions))], pa.binary())], names=["model"])
+
+    # One task fits the bounded sample; the driver sees only the small model.
+    kinds = pa.schema({"label": pa.int32(), "terms": pa.list_(pa.int32()), "times": pa.list_(pa.int32())})
+    fitted = sample.repartition(1).mapInArrow(decompose, "model binary")
+    weights, axes, vectors, y = pickle.loads(fitted.first()[0])
     seen = np.array([(y == label).sum() for label in (0, 1)])
     votes = np.array([totals.get(label, 0) / max(1, seen[label]) for label in (0, 1)], dtype=np.float32)
     total = sum(totals.values())
