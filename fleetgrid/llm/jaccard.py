@@ -32,6 +32,8 @@ from fleetgrid.sources.sinks import write_table
 COUNTER_BITS = 18
 # A sketch has at least this many longs, and so many that a text has half as many n-grams as bits.
 SKETCH_LONGS = 16
+# Rows that meet in the join of n-grams carry a brief sketch of this many longs.
+BRIEF_LONGS = 8
 
 
 def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +140,19 @@ def _alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return pairs.filter((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b")
 
 
+def _brief(sketch: str) -> Column:
+    """A sketch folded to ``BRIEF_LONGS``: places a whole number of times as far apart fall on each other."""
+    folded = [f"aggregate(sequence(0, cast(size({sketch}) div {BRIEF_LONGS} as int) - 1), 0L, (x, k) -> x ^ {sketch}[k * {BRIEF_LONGS} + {i}])"
+              for i in range(BRIEF_LONGS)]
+    return F.expr(f"array({', '.join(folded)})")
+
+
+def _briefly_alike(percent: int) -> Column:
+    total = F.col("x.n") + F.col("y.n")
+    differ = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(BRIEF_LONGS)), F.lit(0))
+    return (100 + percent) * (total - differ) >= 2 * percent * total
+
+
 def _pair() -> list[Column]:
     return [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
 
@@ -195,11 +210,11 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
                    .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"), "grouped-ngrams")
     mixed = (apart.groupBy("gram").agg(F.min("group").alias("main"), F.max("group").alias("other"))
              .filter("main <> other").select("gram", "main"))
-    apart = stored(apart.join(mixed, "gram"), "mixed-ngrams")
+    apart = stored(apart.join(mixed, "gram").join(signed.select("doc_id", _brief("sketch").alias("brief")), "doc_id"), "mixed-ngrams")
     # One side leaves out the first group of each n-gram: its members are together already.
     x, y = apart.filter("group <> main").alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
-                  & _near(percent)).select(*_pair()).distinct()
+                  & _near(percent) & _briefly_alike(percent)).select(*_pair()).distinct()
     rest = stored(_alike(rest.join(first_pairs, ["a", "b"], "left_anti"), signed, percent), "other-pairs")
     linked = components(first_links.union(_verify(rest, texts, size, percent)))
     return (members.join(linked, members["first_id"] == linked["id"], "left")
