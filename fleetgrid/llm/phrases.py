@@ -2,16 +2,17 @@
 
 Word runs are counted by weighted acyclic automata. Every block of texts builds one
 from its sorted runs: its arcs are words, and the weight of an arc tells how often
-the run that ends there occurs. Runs with the same first words share their arcs, so
-a block sends each of its distinct runs once and without repeating its beginning.
-The automata are cut by ranges of their first two words, and one task per range
-unites the pieces of all blocks and sums their weights. Frequent runs leave it as a
-table, in which a phrase's parts are looked up by joins.
+the run that ends there occurs. Runs with the same first words share their arcs. A
+task unites the automata of its blocks, so that it sends each distinct run once and
+without repeating its beginning. They are cut by ranges of their first two words,
+and one task per range unites the pieces of all others and sums their weights.
+Frequent runs leave it as a table, in which a phrase's parts are looked up by joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from fleetgrid.llm.tables import total_bytes
 from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
-# Bytes of text whose runs one automaton holds, and whose runs one task unites.
-BLOCK_BYTES = 4 << 20
-RANGE_BYTES = 12 << 20
+# Bytes of text in a block, in the automaton that a task sends, and in a range.
+BLOCK_BYTES = 3 << 20
+SENT_BYTES = 8 << 20
+RANGE_BYTES = 24 << 20
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 
@@ -41,147 +43,167 @@ def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     return words.dictionary, words.indices.to_numpy().astype(np.int64), text, np.cumsum(BREAK[raw])[starts]
 
 
-def _symbol_hashes(symbols: pa.Array) -> np.ndarray:
-    raw, offsets = wh.text_bytes(symbols)
-    return wh.word_hashes(raw, offsets[:-1], offsets[1:])
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers as planes of equally significant bytes, which compress well."""
+    return values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _build(batch: pa.RecordBatch, longest: int, bits: int) -> pa.RecordBatch | None:
-    """The automaton of a block, cut into one row per range. Its paths are a language and
-    up to ``longest`` words; the arc of a language weighs as much as it has words."""
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+@dataclass
+class Automaton:
+    """A tree of arcs. Those of one depth lie together, after all that lead to them."""
+    above: np.ndarray       # the arc that leads to each arc, or -1
+    symbol: np.ndarray      # its word, as a number in ``symbols``
+    weight: np.ndarray
+    symbols: pa.Array
+
+
+def _build(batch: pa.RecordBatch, longest: int) -> Automaton:
+    """The automaton of a block. Its paths are a language and up to ``longest`` words; the
+    arc of a language weighs as much as it has words."""
     names, word, text, piece = _words(batch)
-    if len(word) == 0:
-        return None
     langs = batch.column("lang").dictionary_encode()
     symbols = pa.concat_arrays([names, langs.dictionary.cast(pa.large_string())])
-    hashes, n = _symbol_hashes(symbols), len(symbols)
+    n = max(1, len(symbols))
     step = langs.indices.to_numpy().astype(np.int64)[text] + len(names)
     state = np.zeros(len(word), dtype=np.int64)     # where each occurrence's path has come to
     at = np.arange(len(word))                       # occurrences whose path goes on
-    above, symbol, weight, owner, path = [], [], [], [], np.zeros(1, dtype=np.uint64)
-    levels = [0]
+    above, symbol, weight, start = [], [], [], 0
     for depth in range(longest + 1):
         if depth:
-            end = at + depth - 1
-            at = at[end < len(word)]
+            at = at[at + depth - 1 < len(word)]
             end = at + depth - 1
             at = at[(text[end] == text[at]) & (piece[end] == piece[at])]
             step = word[at + depth - 1]
         arcs, reached, times = np.unique(state[at] * n + step, return_inverse=True, return_counts=True)
-        source = arcs // n
-        local = source - (levels[-2] if depth else 0)
-        if depth <= 2:  # the range follows from the language and the first two words
-            path = wh.mix(path[local] * np.uint64(wh.BASE) + hashes[arcs % n])
-            owner.append((path >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(arcs), np.int64))
-        else:
-            owner.append(owner[-1][local])
-        above.append(source)
+        above.append(arcs // n if depth else np.full(len(arcs), -1))
         symbol.append(arcs % n)
         weight.append(times)
-        levels.append(levels[-1] + len(arcs))
-        state = np.zeros(len(word), dtype=np.int64)
-        state[at] = reached + levels[-2]
-    above[0] = np.full(len(above[0]), -1)
-    above, symbol, weight, owner = map(np.concatenate, (above, symbol, weight, owner))
-    return _cut(above, symbol, weight, owner, symbols)
+        state[at] = reached + start
+        start += len(arcs)
+    return Automaton(*map(np.concatenate, (above, symbol, weight)), symbols)
+
+
+def _unite(parts: list[Automaton]) -> Automaton:
+    """One automaton with the paths of all, in which the weights of equal paths are summed."""
+    coded = pa.concat_arrays([p.symbols for p in parts]).dictionary_encode()
+    names = coded.indices.to_numpy()
+    shifts = np.cumsum([0] + [len(p.above) for p in parts])
+    above = np.concatenate([np.where(p.above >= 0, p.above + s, -1).astype(np.int32) for p, s in zip(parts, shifts)])
+    symbol = np.concatenate([names[p.symbol + s] for p, s in zip(parts, np.cumsum([0] + [len(p.symbols) for p in parts]))])
+    weight = np.concatenate([p.weight for p in parts])
+    n = max(1, len(coded.dictionary))
+    state = np.full(len(above), -1, dtype=np.int32)
+    at, source, start, out = np.flatnonzero(above < 0), None, 0, []
+    while len(at):
+        paths, reached = np.unique((0 if source is None else source * n) + symbol[at].astype(np.int64), return_inverse=True)
+        out.append((paths // n if source is not None else np.full(len(paths), -1), paths % n,
+                    np.bincount(reached, weights=weight[at]).astype(np.int64)))
+        state[at] = reached + start
+        start += len(paths)
+        inside = np.zeros(len(above), dtype=bool)
+        inside[at] = True
+        at = np.flatnonzero((above >= 0) & inside[above])
+        source = state[above[at]].astype(np.int64)
+    return Automaton(*[np.concatenate(c) if out else np.zeros(0, np.int64) for c in (zip(*out) if out else [()] * 3)], coded.dictionary)
+
 
+def _owners(a: Automaton, bits: int) -> np.ndarray:
+    """The range of every arc, which follows from the language and the first two words of its path."""
+    raw, offsets = wh.text_bytes(a.symbols)
+    hashes = wh.word_hashes(raw, offsets[:-1], offsets[1:])
+    path, depth = np.zeros(len(a.above) + 1, dtype=np.uint64), 0
+    at = np.flatnonzero(a.above < 0)
+    while len(at):
+        before = path[a.above[at]]  # the last entry, 0, stands before the first arcs
+        path[at] = wh.mix(before * np.uint64(wh.BASE) + hashes[a.symbol[at]]) if depth < 3 else before
+        first, last, depth = at[0], at[-1], depth + 1
+        at = np.flatnonzero((a.above >= first) & (a.above <= last))
+    return (path[:-1] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(a.above), np.int64)
 
-def _cut(above: np.ndarray, symbol: np.ndarray, weight: np.ndarray, owner: np.ndarray, symbols: pa.Array) -> pa.RecordBatch:
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) > 0]
+
+
+def _cut(a: Automaton, bits: int) -> pa.RecordBatch:
     """One row per range with its arcs and those that lead to them, which weigh nothing there.
     ``above`` holds differences, most of which are 0 or 1 and compress well."""
-    total = len(above)
-    own = owner * total + np.arange(total)
-    needed, arc, whose = [own], np.arange(total), owner
-    while True:
-        inner = above[arc] >= 0
-        arc, whose = above[arc[inner]], whose[inner]
-        if len(arc) == 0:
+    owner = _owners(a, bits)
+    low = (1 << 32) - 1  # a key holds a range above and the number of an arc or word below
+    keys = _distinct((owner << 32) + np.arange(len(owner)))
+    needed, ways = [keys], keys
+    while bits:
+        above = a.above[ways & low]
+        ways = _distinct((ways & ~low)[above >= 0] + above[above >= 0])
+        if len(ways) == 0:
             break
-        ways = np.unique(whose * total + arc)
-        whose, arc = ways // total, ways % total
         needed.append(ways)
-    keys = np.unique(np.concatenate(needed))
-    whose, arc = keys // total, keys % total
+    keys = _distinct(np.concatenate(needed))
+    del needed, ways
+    whose, arc = keys >> 32, keys & low
     first = np.flatnonzero(np.diff(whose, prepend=-1))
-    start = np.repeat(first, np.diff(np.append(first, len(keys))))
-    up = np.where(above[arc] >= 0, np.searchsorted(keys, whose * total + above[arc]) - start, -1)
+    cuts = np.append(first, len(keys))
+    up = a.above[arc]
+    up = np.where(up >= 0, np.searchsorted(keys, (keys & ~low) + up) - np.repeat(first, np.diff(cuts)), -1)
     up[1:] -= up[:-1].copy()
     up[first[1:]] = -1
-    used, which = np.unique(whose * len(symbols) + symbol[arc], return_inverse=True)
-    first_symbol = np.searchsorted(used // len(symbols), whose[first])
-    which = which - np.repeat(first_symbol, np.diff(np.append(first, len(keys))))
-    ends = pa.array(np.append(first, len(keys)).astype(np.int32))
+    named = (keys & ~low) + a.symbol[arc]
+    used = _distinct(named)
+    name_cuts = np.append(np.searchsorted(used >> 32, whose[first]), len(used))
+    which = np.searchsorted(used, named) - np.repeat(name_cuts[:-1], np.diff(cuts))
+    del named
+    weight = np.where(owner[arc] == whose, a.weight[arc], 0)
+    names = a.symbols.take(pa.array(used & low)).to_pylist()
+    arcs = [slice(i, j) for i, j in zip(cuts[:-1], cuts[1:])]
+    return pa.record_batch([pa.array(whose[first]), pa.array(["\n".join(names[i:j]) for i, j in zip(name_cuts[:-1], name_cuts[1:])]),
+                            *[pa.array([_planes(v[s]) for s in arcs], pa.binary()) for v in (up, which, weight)]],
+                           names=["owner", "symbols", "above", "symbol", "weight"])
 
-    def lists(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32)))
 
-    names = symbols.take(pa.array(used % len(symbols))).cast(pa.string())
-    return pa.record_batch([pa.array(whose[first]), pa.ListArray.from_arrays(pa.array(np.append(first_symbol, len(used)).astype(np.int32)), names),
-                            lists(up), lists(which), lists(np.where(owner[arc] == whose, weight[arc], 0))],
-                           names=["owner", "symbols", "above", "symbol", "weight"])
+def _read(group: pa.Table) -> list[Automaton]:
+    return [Automaton(np.cumsum(_numbers(r["above"])), _numbers(r["symbol"]), _numbers(r["weight"]),
+                      pa.array(r["symbols"].split("\n"), pa.large_string())) for r in group.to_pylist()]
 
 
-def _unite(group: pa.Table, least: int) -> pa.Table:
-    """Sums the automata of one range and lists the runs that occur often enough."""
-    def flat(name: str) -> tuple[pa.Array, np.ndarray]:
-        column = group.column(name).combine_chunks()
-        return column.flatten(), column.value_lengths().to_numpy()
-
-    names, symbol_counts = flat("symbols")
-    coded = names.dictionary_encode()
-    steps, arcs = flat("above")
-    shift = np.cumsum(arcs) - arcs
-    above = np.cumsum(steps.to_numpy(), dtype=np.int64)
-    inner = above - np.repeat(np.append(0, above[shift[1:] - 1]), arcs)
-    above = np.where(inner >= 0, inner + np.repeat(shift, arcs), -1).astype(np.int32)
-    del inner
-    symbol = flat("symbol")[0].to_numpy() + np.repeat(np.cumsum(symbol_counts) - symbol_counts, arcs)
-    symbol = coded.indices.to_numpy()[symbol]
-    weight = flat("weight")[0].to_numpy()
-    n = len(coded.dictionary)
-    state = np.full(len(above), -1, dtype=np.int32)
-    at = np.flatnonzero(above < 0)
-    level, source, phrases = 0, np.zeros(len(at), dtype=np.int64), None
-    langs, runs, sizes, counts = [], [], [], []
-    while len(at):
-        paths, reached = np.unique(source * n + symbol[at], return_inverse=True)
-        total = np.bincount(reached, weights=weight[at]).astype(np.int64)
-        state[at] = reached
-        # Names of the runs so far are only spelled out where a frequent run needs them.
-        steps = (paths // n, paths % n)
-        phrases = [steps] if phrases is None else [*phrases, steps]
-        often = np.flatnonzero(total >= (least if level else 1))
-        spelled, back = [], often
-        for sources, words in reversed(phrases):
-            spelled.append(coded.dictionary.take(pa.array(words[back])).to_pylist())
-            back = sources[back]
-        spelled.reverse()
-        langs += spelled[0] if len(often) else []
-        runs += [" ".join(r) for r in zip(*spelled[1:])] if level else [""] * len(often)
-        sizes += [level] * len(often)
-        counts += total[often].tolist()
-        inside = np.zeros(len(above), dtype=bool)
-        inside[at] = True
-        at = np.flatnonzero((above >= 0) & inside[above])
-        source, level = state[above[at]].astype(np.int64), level + 1
-    return pa.table([pa.array(langs, pa.string()), pa.array(runs, pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                    names=["lang", "phrase", "size", "n"])
+def _frequent(a: Automaton, least: int) -> pa.Table:
+    """The runs that occur ``least`` times, and the number of words of each language."""
+    arc = np.flatnonzero((a.weight >= least) | ((a.above < 0) & (a.weight > 0)))
+    n, names, size, runs = a.weight[arc], a.symbols.to_pylist(), np.full(len(arc), -1), [[] for _ in arc]
+    while (arc >= 0).any():
+        for i in np.flatnonzero(arc >= 0):
+            runs[i].append(names[a.symbol[arc[i]]])
+        size += arc >= 0
+        arc = np.where(arc >= 0, a.above[arc], -1)
+    return pa.table([pa.array([r[-1] for r in runs], pa.string()), pa.array([" ".join(r[-2::-1]) for r in runs], pa.string()),
+                     pa.array(size.astype(np.int32)), pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "n"])
 
 
 def count_runs(docs: DataFrame, longest: int = 3, least: int = 10, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``lang, phrase, size, n``: how often each run of 1 to ``longest`` words occurs, for
     those that occur ``least`` times; a row of size 0 has the number of all words of its language."""
     bits = max(0, int(total_bytes(docs, "text") // range_bytes).bit_length())
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    # Languages travel between line breaks, like words, so they must not hold any.
+    texts = docs.select(F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in wh.text_blocks(batches, block_bytes=BLOCK_BYTES):
-            cut = _build(batch, longest, bits)
-            if cut is not None:
-                yield cut
-
-    return (texts.mapInArrow(build, "owner long, symbols array<string>, above array<int>, symbol array<int>, weight array<int>")
-            .groupBy("owner").applyInArrow(lambda group: _unite(group, least), "lang string, phrase string, size int, n long"))
+            parts.append(_build(batch, longest))
+            size += batch.column("text").nbytes
+            if size >= SENT_BYTES:
+                yield _cut(_unite(parts), bits)
+                parts, size = [], 0
+        if any(len(p.above) for p in parts):
+            yield _cut(_unite(parts), bits)
+
+    return (texts.mapInArrow(build, "owner long, symbols string, above binary, symbol binary, weight binary")
+            .groupBy("owner").applyInArrow(lambda group: _frequent(_unite(_read(group)), least), "lang string, phrase string, size int, n long")
+            .withColumn("lang", F.url_decode("lang")))
 
 
 def _part(words: Column) -> Column:
