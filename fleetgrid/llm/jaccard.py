@@ -212,8 +212,10 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
              .filter("main <> other").select("gram", "main"))
     apart = stored(apart.join(mixed, "gram").join(signed.select("doc_id", _brief("sketch").alias("brief")), "doc_id"), "mixed-ngrams")
     # One side leaves out the first group of each n-gram: its members are together already.
-    x, y = apart.filter("group <> main").alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
+    # Both sides have the same columns and no filter of their own, so one shuffle serves both.
+    x, y = apart.alias("x"), apart.alias("y")
+    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.main") == F.col("y.main"))
+                  & (F.col("x.group") != F.col("y.main")) & (F.col("x.group") != F.col("y.group"))
                   & _near(percent) & _briefly_alike(percent)).select(*_pair()).distinct()
     rest = stored(_alike(rest.join(first_pairs, ["a", "b"], "left_anti"), signed, percent), "other-pairs")
     linked = components(first_links.union(_verify(rest, texts, size, percent)))
