@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
 # Bytes of text in a block, in the automaton that a task sends, and in a range.
-BLOCK_BYTES = 3 << 20
-SENT_BYTES = 8 << 20
-RANGE_BYTES = 24 << 20
+BLOCK_BYTES = 2 << 20
+SENT_BYTES = 6 << 20
+RANGE_BYTES = 16 << 20
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 
@@ -158,29 +159,30 @@ def _cut(a: Automaton, bits: int) -> pa.RecordBatch:
     which = np.searchsorted(used, named) - np.repeat(name_cuts[:-1], np.diff(cuts))
     del named
     weight = np.where(owner[arc] == whose, a.weight[arc], 0)
-    names = a.symbols.take(pa.array(used & low)).to_pylist()
+    names = pa.ListArray.from_arrays(pa.array(name_cuts.astype(np.int32)), a.symbols.take(pa.array(used & low)).cast(pa.string()))
     arcs = [slice(i, j) for i, j in zip(cuts[:-1], cuts[1:])]
-    return pa.record_batch([pa.array(whose[first]), pa.array(["\n".join(names[i:j]) for i, j in zip(name_cuts[:-1], name_cuts[1:])]),
+    return pa.record_batch([pa.array(whose[first]), pc.binary_join(names, "\n"),
                             *[pa.array([_planes(v[s]) for s in arcs], pa.binary()) for v in (up, which, weight)]],
                            names=["owner", "symbols", "above", "symbol", "weight"])
 
 
 def _read(group: pa.Table) -> list[Automaton]:
-    return [Automaton(np.cumsum(_numbers(r["above"])), _numbers(r["symbol"]), _numbers(r["weight"]),
-                      pa.array(r["symbols"].split("\n"), pa.large_string())) for r in group.to_pylist()]
+    names = pc.split_pattern(group.column("symbols").combine_chunks(), "\n")
+    arrays = (map(_numbers, group.column(c).to_pylist()) for c in ("above", "symbol", "weight"))
+    return [Automaton(np.cumsum(above), symbol, weight, n.values.cast(pa.large_string())) for above, symbol, weight, n in zip(*arrays, names)]
 
 
 def _frequent(a: Automaton, least: int) -> pa.Table:
     """The runs that occur ``least`` times, and the number of words of each language."""
     arc = np.flatnonzero((a.weight >= least) | ((a.above < 0) & (a.weight > 0)))
-    n, names, size, runs = a.weight[arc], a.symbols.to_pylist(), np.full(len(arc), -1), [[] for _ in arc]
+    n, runs = a.weight[arc], [[] for _ in arc]
     while (arc >= 0).any():
-        for i in np.flatnonzero(arc >= 0):
-            runs[i].append(names[a.symbol[arc[i]]])
-        size += arc >= 0
+        on = np.flatnonzero(arc >= 0)
+        for i, name in zip(on, a.symbols.take(pa.array(a.symbol[arc[on]])).to_pylist()):
+            runs[i].append(name)
         arc = np.where(arc >= 0, a.above[arc], -1)
     return pa.table([pa.array([r[-1] for r in runs], pa.string()), pa.array([" ".join(r[-2::-1]) for r in runs], pa.string()),
-                     pa.array(size.astype(np.int32)), pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "n"])
+                     pa.array([len(r) - 1 for r in runs], pa.int32()), pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "n"])
 
 
 def count_runs(docs: DataFrame, longest: int = 3, least: int = 10, range_bytes: int = RANGE_BYTES) -> DataFrame:
