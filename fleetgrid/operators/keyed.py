@@ -60,10 +60,12 @@ def merge(existing: DataFrame, incoming: DataFrame, incoming_order: list[Column]
             .select(*STORE_COLUMNS).sortWithinPartitions("row_key"))
 
 
-def newest_per_key(incoming: DataFrame, order: list[str]) -> DataFrame:
-    """Per row_key the row greatest in ``order``; only the store columns stay."""
+def newest_per_key(incoming: DataFrame, order: list[str], keep_order: bool = False) -> DataFrame:
+    """Per row_key the row greatest in ``order``, nulls lowest: its store columns, and with
+    ``keep_order`` those of the order too."""
     best = F.max(F.struct(*order, *STORE_COLUMNS[1:])).alias("_best")
-    return incoming.groupBy("row_key").agg(best).select("row_key", *[f"_best.{c}" for c in STORE_COLUMNS[1:]])
+    kept = [*STORE_COLUMNS[1:], *order * keep_order]
+    return incoming.groupBy("row_key").agg(best).select("row_key", *[f"_best.{c}" for c in kept])
 
 
 def changes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
