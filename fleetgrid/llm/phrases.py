@@ -166,10 +166,20 @@ def _cut(a: Automaton, bits: int) -> pa.RecordBatch:
                            names=["owner", "symbols", "above", "symbol", "weight"])
 
 
-def _read(group: pa.Table) -> list[Automaton]:
-    names = pc.split_pattern(group.column("symbols").combine_chunks(), "\n")
-    arrays = (map(_numbers, group.column(c).to_pylist()) for c in ("above", "symbol", "weight"))
-    return [Automaton(np.cumsum(above), symbol, weight, n.values.cast(pa.large_string())) for above, symbol, weight, n in zip(*arrays, names)]
+def _read(row: dict) -> Automaton:
+    names = pc.split_pattern(pa.array([row["symbols"]]), "\n").values
+    return Automaton(np.cumsum(_numbers(row["above"])), _numbers(row["symbol"]), _numbers(row["weight"]), names.cast(pa.large_string()))
+
+
+def _unite_range(group: pa.Table) -> Automaton:
+    """Unites the pieces of a range a few at a time, so that equal paths don't pile up."""
+    parts, arcs = [], 0
+    for batch in group.to_batches(max_chunksize=1):
+        parts.append(_read(batch.to_pylist()[0]))
+        arcs += len(parts[-1].above)
+        if arcs > 2 * len(parts[0].above) + 500_000:
+            parts, arcs = [_unite(parts)], 0
+    return _unite(parts)
 
 
 def _frequent(a: Automaton, least: int) -> pa.Table:
@@ -198,13 +208,15 @@ def count_runs(docs: DataFrame, longest: int = 3, least: int = 10, range_bytes:
             parts.append(_build(batch, longest))
             size += batch.column("text").nbytes
             if size >= SENT_BYTES:
-                yield _cut(_unite(parts), bits)
-                parts, size = [], 0
+                cut, parts, size = _cut(_unite(parts), bits), [], 0
+                yield cut
+                del cut
+                pa.default_memory_pool().release_unused()
         if any(len(p.above) for p in parts):
             yield _cut(_unite(parts), bits)
 
     return (texts.mapInArrow(build, "owner long, symbols string, above binary, symbol binary, weight binary")
-            .groupBy("owner").applyInArrow(lambda group: _frequent(_unite(_read(group)), least), "lang string, phrase string, size int, n long")
+            .groupBy("owner").applyInArrow(lambda group: _frequent(_unite_range(group), least), "lang string, phrase string, size int, n long")
             .withColumn("lang", F.url_decode("lang")))
 
 
