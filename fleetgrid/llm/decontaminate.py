@@ -69,7 +69,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     One row per document: ``doc_id, n_words, n_hit, n_items, item_ids`` (sorted
     as strings), ``spans`` (start word from 0 and length of each hit window).
     Null and empty texts have no words and no hits, as has every document when
-    ``items`` is empty. Ids must be unique; further columns are ignored.
+    ``items`` is empty. Repeated rows are one document; of different texts under one
+    id, the hits of all count. Further columns are ignored.
     """
     grams = item_windows(items, item_id_col, item_text_col, window)
     lengths = [r[0] for r in grams.select("length").distinct().collect()]
@@ -96,7 +97,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     same = F.filter("hits", lambda h: F.array_join(F.slice("words", h.start + 1, h.length), " ") == h.gram)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     verified = (texts.join(hit, "doc_id").select("doc_id", "hits", words(F.col("text")).alias("words"))
-                .select("doc_id", same.alias("hits")))
+                .select("doc_id", same.alias("hits"))
+                .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("hits")))).alias("hits")))
     # Hits in order: each adds the words beyond the furthest end so far.
     covered = F.expr("""aggregate(hits, struct(0 as reach, 0L as total),
         (a, s) -> struct(greatest(a.reach, s.start + s.length) as reach,

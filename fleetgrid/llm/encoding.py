@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 
 from fleetgrid.llm import wordhash as wh
 
+# A task forgets what it knows beyond this many pieces, or characters and ids of pieces.
 KNOWN_PIECES = 1_000_000
+KNOWN_LENGTH = 32 << 20
 RUN_PIECES = 500
 
 
@@ -29,6 +31,7 @@ class PieceCache:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.length = 0
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def cut(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -41,11 +44,13 @@ class PieceCache:
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > KNOWN_PIECES:
+        length = sum(map(len, new))
+        if len(self.known) + len(new) > KNOWN_PIECES or self.length + length > KNOWN_LENGTH:
             self._forget()
-            new = pieces
+            new, length = pieces, sum(map(len, pieces))
         if new:
             ids, sizes = self.encode_pieces(new)
+            self.length += length + len(ids)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])

@@ -45,16 +45,23 @@ def _unpack(blob: bytes, hashed: bool) -> tuple[np.ndarray, ...]:
 
 
 def _later(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which windows have an equal one with a smaller id or an earlier place."""
+    """Which windows have an equal one with a smaller id or an earlier place. Those
+    at the same place of the same id stem from a repeated row and are no earlier."""
     order = np.lexsort((places, ids, hashes))
-    later = np.zeros(len(order), dtype=bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    if len(order) == 0:
+        return np.zeros(0, dtype=bool)
+    ids, places, hashes = ids[order], places[order], hashes[order]
+    opens = np.append(True, hashes[1:] != hashes[:-1])
+    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]  # of the windows equal to each
+    later = np.empty(len(order), dtype=bool)
+    later[order] = (ids != ids[first]) | (places != places[first])
     return later
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, owner_bytes: int = OWNER_BYTES) -> DataFrame:
     """``doc_id, starts, ends``: maximal intervals of words, each covered by windows
-    that also start earlier. Documents without such windows have no row."""
+    that also start earlier. Documents without such windows have no row; those in
+    several rows can have several."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // owner_bytes).bit_length())
 
@@ -113,15 +120,17 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, owner_bytes: int = OWNER
 
 
 def _kept_texts(column: pa.Array, starts=None, ends=None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Words, removed words and the kept words joined by single spaces, for each text."""
+    """Words, removed words and the kept words joined by single spaces, for each text.
+    Intervals may overlap and reach beyond the text."""
     raw, offsets = wh.text_bytes(column)
     opens, closes, first = wh.word_spans(raw, offsets)
     removed = np.zeros(len(opens) + 1, dtype=np.int64)
     if starts is not None:
         counts = starts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         shift = np.repeat(first[:-1], counts)
-        np.add.at(removed, starts.flatten().to_numpy() + shift, 1)
-        np.add.at(removed, ends.flatten().to_numpy() + shift, -1)
+        last = np.repeat(first[1:], counts)
+        np.add.at(removed, np.minimum(starts.flatten().to_numpy() + shift, last), 1)
+        np.add.at(removed, np.minimum(ends.flatten().to_numpy() + shift, last), -1)
     keep = np.cumsum(removed)[:-1] == 0
     n_words = np.diff(first)
     kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[first])
@@ -149,8 +158,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, owner_bytes: int = OWN
     Windows are judged on the input, so the first occurrence always stays. One
     row per document: ``doc_id, n_words, n_removed, kept_text, kept_sha256``;
     ``kept_text`` joins the kept words by single spaces and is null where nothing
-    was removed. Null and empty texts have no words. Ids must be unique integers;
-    further columns are ignored.
+    was removed. Null and empty texts have no words. Ids are integers. A repeated
+    row is the same document again and gives the same result again; what goes from
+    one of several texts under one id goes from all at the same place. Further
+    columns are ignored.
     """
     spark = docs.sparkSession
     found = write_table(find_repeats(docs, window, owner_bytes), new_scratch_path(spark, "repeats"))
@@ -178,5 +189,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, owner_bytes: int = OWN
     first = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("slot", hit.slot("doc_id"))
              .mapInArrow(digest, "doc_id long, n_words long, kept_sha256 string, text string"))
-    return (first.join(found, "doc_id", "left").withColumn("text", F.coalesce("text", F.lit("")))
+    # A document in several rows can have been found in several blocks.
+    whole = (found.groupBy("doc_id").agg(F.collect_set(F.struct("starts", "ends")).alias("parts"))
+             .select("doc_id", F.flatten("parts.starts").alias("starts"), F.flatten("parts.ends").alias("ends")))
+    return (first.join(whole, "doc_id", "left").withColumn("text", F.coalesce("text", F.lit("")))
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"))

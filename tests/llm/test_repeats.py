@@ -40,5 +40,13 @@ def test_matches_brute_force(spark, window, owner_bytes):
     assert got == brute(rows, window)
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, "a b c d e"), (2, "x a b c y"), (3, "q r s t"), (3, "q r s t"), (4, "q r s u")]
+    docs = spark.createDataFrame(rows + rows[1:2] * 3 + [(4, "q")], "doc_id long, text string")
+    for parts in (1, 6):
+        got = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeats(docs.repartition(parts), 3).collect())
+        assert got == [(1, 5, 0)] + [(2, 5, 3)] * 4 + [(3, 4, 0)] * 2 + [(4, 1, 1), (4, 4, 3)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
