@@ -49,11 +49,22 @@ ADDRESS_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.
                  ("net/es/", "block"), ("net/fr/", "block")]
 
 
+# Scripts, styles, comments, tags and character references.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?[a-z0-9]+;"
+
+
+def page_outcomes(pages: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """``host, good`` for every page with text: 1 where its own text looks like the documents labelled as good."""
+    texts = (pages.select(url_reputation.host_of(F.col("url")).alias("doc_id"),
+                          F.trim(F.regexp_replace("html", MARKUP, " ")).alias("text")).filter("text <> ''"))
+    model = quality.fit(labelled, labels.select("doc_id", F.col("quality").alias("label")))
+    return quality.score(texts, model).select(F.col("doc_id").alias("host"), (F.col("score") >= 0.5).cast("int").alias("good"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages to keep by their address. A page's outcome is the quality label under its id."""
-    pages = read(spark, tables_dir, "pages").select("page_id", "url")
-    labels = read(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
-    outcomes = pages.join(labels, "page_id").select(url_reputation.host_of(F.col("url")).alias("host"), "good")
+    """Which pages to keep by their address: by the rules, else by how good the pages of their host are."""
+    pages = read(spark, tables_dir, "pages")
+    outcomes = page_outcomes(pages, read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
     return url_reputation.judge_pages(pages, outcomes, ADDRESS_RULES)
 
 

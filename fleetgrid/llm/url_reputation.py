@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
-# Second-level labels under which registries hand out names, as in example.co.uk.
-SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+# Second-level labels under which the registries of countries hand out names, as in example.co.uk.
+SHARED_LABELS = ("ac", "co", "com", "ed", "edu", "gen", "go", "gob", "gouv", "gov", "gv", "id", "ltd", "me", "mil", "ne",
+                 "net", "nom", "or", "org", "plc", "sch", "web")
+# Domains that give every customer a name of their own.
+SHARED_DOMAINS = ("appspot.com", "azurewebsites.net", "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app",
+                  "pages.dev", "tumblr.com", "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com")
 LEVELS = ("suffix", "domain", "host")
 MAX_STRENGTH = 1000.0
 
@@ -38,8 +42,9 @@ def path_of(url: Column) -> Column:
 
 def _with_levels(df: DataFrame) -> DataFrame:
     parts = F.split("host", r"\.")
-    shared = (F.size(parts) > 2) & (F.length(F.element_at(parts, -1)) == 2) & \
+    registry = (F.length(F.element_at(parts, -1)) == 2) & \
         F.element_at(F.concat(F.array(F.lit("")), parts), -2).isin(*SHARED_LABELS)
+    shared = (F.size(parts) > 2) & (registry | F.substring_index("host", ".", -2).isin(*SHARED_DOMAINS))
     return (df.withColumn("suffix", F.when(shared, F.substring_index("host", ".", -2))
                           .otherwise(F.substring_index("host", ".", -1)))
             .withColumn("domain", F.when(shared, F.substring_index("host", ".", -3))

@@ -4,8 +4,8 @@ plain version of the rules. All texts and addresses are made up for the tests.""
 import random
 
 from fleetgrid.llm import quality
-from fleetgrid.llm.queries import ADDRESS_RULES
-from fleetgrid.llm.url_reputation import judge_pages
+from fleetgrid.llm.queries import ADDRESS_RULES, page_outcomes
+from fleetgrid.llm.url_reputation import host_reputation, judge_pages
 
 DOCS = "doc_id long, text string, label string"
 
@@ -83,3 +83,53 @@ def test_reputation_follows_outcomes_and_shrinks_small_hosts(spark):
     assert got[3].good_share > 0.5  # one bad page says little beside the record of its domain
     none = judge_pages(pages, outcomes.limit(0), [])
     assert none.count() == 3
+
+
+def plain_reputation(outcomes, levels):
+    """Mean of every name by level; ``levels`` gives suffix, domain and host of each host."""
+    prior = {(): (sum(g for _, g in outcomes) + 1) / (len(outcomes) + 2)}
+    means = []
+    for depth in range(3):
+        groups = {}
+        for host, good in outcomes:
+            groups.setdefault(levels[host][:depth + 1], []).append(good)
+        above = {name: prior[name[:-1]] for name in groups}
+        spread = sum(len(g) * (sum(g) / len(g) - above[name]) ** 2 for name, g in groups.items())
+        chance = sum(p * (1 - p) for p in above.values())
+        strength = 1000.0
+        if spread > chance and len(outcomes) > len(groups):
+            between = (spread - chance) / (len(outcomes) - len(groups))
+            strength = min(1000.0, max(1.0, chance / len(groups) / between - 1))
+        prior = {name: (sum(g) + strength * above[name]) / (len(g) + strength) for name, g in groups.items()}
+        means.append({name[-1]: mean for name, mean in prior.items()})
+    return means
+
+
+def test_reputation_matches_the_plain_version(spark):
+    levels = {"a.shop.co.uk": ("co.uk", "shop.co.uk", "a.shop.co.uk"), "b.shop.co.uk": ("co.uk", "shop.co.uk", "b.shop.co.uk"),
+              "x.or.jp": ("or.jp", "x.or.jp", "x.or.jp"), "y.or.jp": ("or.jp", "y.or.jp", "y.or.jp"),
+              "ann.github.io": ("github.io", "ann.github.io", "ann.github.io"), "bob.github.io": ("github.io", "bob.github.io", "bob.github.io"),
+              "www.site.com": ("com", "site.com", "www.site.com"), "site.com": ("com", "site.com", "site.com")}
+    rnd = random.Random(3)
+    share = {host: rnd.random() for host in levels}
+    outcomes = [(host, int(rnd.random() < share[host])) for host in levels for _ in range(rnd.randrange(5, 60))]
+    known = host_reputation(spark.createDataFrame(outcomes, "host string, good int"))
+    for level, expected in zip(("suffix", "domain", "host"), plain_reputation(outcomes, levels)):
+        got = {r[level]: r["mean"] for r in known[level].collect()}
+        assert got.keys() == expected.keys()
+        assert all(abs(got[name] - expected[name]) < 1e-9 for name in expected)
+
+
+def test_pages_are_judged_by_their_own_text(spark):
+    rnd = random.Random(8)
+    docs = spark.createDataFrame([(i, prose(rnd) if i % 2 else junk(rnd), "") for i in range(200)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    page = "<html><style>p {{}}</style><script>$$$ >>> 404</script><body><p>{}</p><!-- BUY --></body></html>"
+    rows = [(i, f"http://{'good' if i % 2 else 'poor'}.org/{i}", page.format(prose(rnd) if i % 2 else junk(rnd).replace(">", "")), "clash")
+            for i in range(80)] + [(90, "http://none.org/", None, ""), (91, None, "", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    outcomes = page_outcomes(pages, docs, labels)
+    assert {tuple(r) for r in outcomes.distinct().collect()} == {("good.org", 1), ("poor.org", 0)}
+    got = {r.page_id: r.verdict for r in judge_pages(pages, outcomes, []).collect()}
+    assert len(got) == 82 and all(got[i] == ("allow" if i % 2 else "block") for i in range(80))
+    assert judge_pages(pages.limit(0), outcomes, ADDRESS_RULES).count() == 0
