@@ -93,13 +93,15 @@ def _body(text: Column) -> Column:
 def _judge(docs: DataFrame, id_col: str, text_col: str, bucket_keys: int) -> DataFrame:
     """The columns of ``find_copies`` and the key of each text."""
     spark = docs.sparkSession
-    rows = (docs.select(F.col(id_col).alias("doc_id"), _body(F.col(text_col)).alias("body"))
-            .withColumn("key", F.xxhash64("body")))
-    index = write_table(rows.select("doc_id", "key", F.sha2("body", 256).alias("text_sha256")),
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    body = _body(F.col("text"))
+    index = write_table(rows.select("doc_id", F.xxhash64(body).alias("key"), F.sha2(body, 256).alias("text_sha256")),
                         new_scratch_path(spark, "copy-index"))
     repeated = write_table(repeated_keys(index, bucket_keys), new_scratch_path(spark, "copy-buckets"))
     few = repeated.count() <= BROADCAST_KEYS
-    chains = chain_copies(rows.join(F.broadcast(repeated) if few else repeated, "key"))
+    # Texts without copies are read for their key alone.
+    moved = rows.withColumn("key", F.xxhash64(body)).join(F.broadcast(repeated) if few else repeated, "key")
+    chains = chain_copies(moved.select("bucket", "key", "copies", "doc_id", body.alias("body")))
     return (index.join(chains, ["key", "text_sha256"], "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
