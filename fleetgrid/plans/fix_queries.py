@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import mercator_x, mercator_y
 from fleetgrid.functions.wallclock import hour_start
-from fleetgrid.operators import dedup, dwell, filters, paths, visits
-from fleetgrid.plans.params import (BOX, DEPOT_LAT, DEPOT_LON, PREVIEW_ROWS, RADIUS_M, TOP_K,
+from fleetgrid.operators import dedup, dwell, filters, meetings, paths, tracks, visits
+from fleetgrid.plans.params import (BOX, DEPOT_LAT, DEPOT_LON, DISPATCH_TIME, PREVIEW_ROWS, RADIUS_M, TOP_K,
                                    YARD_PLAN)
+from fleetgrid.session import new_scratch_path
+from fleetgrid.sources import sinks
 from fleetgrid.sources.tables import FIX_COLUMNS, read_table
 
 
@@ -142,3 +144,24 @@ def fix_visits_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stops_from_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where trucks stood still for three minutes or more, and for how long."""
     return visits.stops(_fixes(spark, tables_dir), gap_seconds=600, least_seconds=180)
+
+
+def build_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turns fixes into the trajectories that the map matchers read, cut where the signal
+    was lost for more than ten minutes. Writes them as a table and as text lines."""
+    base = new_scratch_path(spark, "built_trajectories")
+    table = sinks.write_table(tracks.build_trajectories(_fixes(spark, tables_dir)), f"{base}/table")
+    sinks.write_text(table, sinks.points_line(F.col("points")), f"{base}/text")
+    return table
+
+
+def nearest_trucks_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten trucks nearest to the depot at dispatch time, by the fixes received until then."""
+    standing = filters.with_distance(tracks.positions_at(_fixes(spark, tables_dir), DISPATCH_TIME), DEPOT_LON, DEPOT_LAT)
+    return (dwell.rank_top(standing, [F.col("dist_m").asc(), F.col("truck_no").asc()], TOP_K)
+            .select("rank", "truck_no", "ts", "lat", "lon", "dist_m"))
+
+
+def truck_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which trucks met, when, and how close they came."""
+    return meetings.meetings(_fixes(spark, tables_dir))

@@ -10,6 +10,8 @@ YARD_PLAN = "PL00000000"
 # Plan and time range of the keyed store scan.
 SCAN_PLAN = "PL00000001"
 SCAN_START, SCAN_END = "2026-03-01 00:00:00", "2026-03-31 23:59:59"
+# Moment for which the trucks near the depot are listed.
+DISPATCH_TIME = "2026-03-16 12:00:00"
 # Ranking size of the dwell and word reports.
 TOP_K = 10
 TOP_WORDS = 20

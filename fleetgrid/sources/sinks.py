@@ -37,3 +37,8 @@ def id_list_line(ids: Column) -> Column:
 def pair_line(key: Column, value: Column) -> Column:
     """Formats a key and a count as ``(key,count)``."""
     return F.concat(F.lit("("), key, F.lit(","), value.cast("string"), F.lit(")"))
+
+
+def points_line(points: Column) -> Column:
+    """Formats positions as ``lon lat,lon lat``, the layout of trajectory files."""
+    return F.array_join(F.transform(points, lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string"))), ",")
