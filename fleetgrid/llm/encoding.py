@@ -13,7 +13,6 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from fleetgrid.llm import wordhash as wh
 
@@ -85,6 +84,8 @@ class TextEncoder(PieceCache):
     """
 
     def __init__(self, path: str, spell_special: bool = False):
+        from tokenizers import Tokenizer  # only tasks that encode need the library
+
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
