@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import segment_distance
-from fleetgrid.session import new_scratch_path
+from fleetgrid.session import fan_out_partitions, new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
 FAN = 4                     # cells per side that form a cell of the next level
@@ -36,13 +36,6 @@ ROW_BYTES = 128
 TIE_M = 0.002               # roads this much farther than the nearest can still tie with it
 
 
-def fan_out_partitions(spark: SparkSession) -> int:
-    """Partitions for a join whose output is many times its input: at least two per
-    core, fixed, so that adaptive coalescing of a small input does not squeeze the
-    work into a few tasks."""
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 class RoadForest:
     """The trees over ``roads`` (``road_id, ax, ay, bx, by`` in Web Mercator metres).
 
