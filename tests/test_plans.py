@@ -51,3 +51,10 @@ def test_top_dwell_is_a_bounded_sort_with_one_aggregate_exchange(spark, sf001):
 def test_no_python_evaluation(spark, sf0001, make):
     text = plan_text(make(spark, sf0001))
     assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text
+
+
+@pytest.mark.parametrize("make", [matching_queries.trajectory_candidate_roads, matching_queries.point_road_distances])
+def test_pairs_of_points_and_roads_are_not_moved(spark, sf0001, make):
+    text = make(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above = text[:text.index("Join [_cell")]  # the steps that take in the pairs
+    assert "Exchange" not in above and "Aggregate" not in above
