@@ -83,13 +83,15 @@ class RangeStore:
         """Writes version 0."""
         self._log(self._deal(rows, rows.count()), rows.schema, 0)
 
-    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> list[str]:
-        """Writes ``version`` from the one before it and returns the folders that stayed as they were.
+    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int,
+               base: int | None = None) -> list[str]:
+        """Writes ``version`` from version ``base``, by default the number before it, and
+        returns the folders that stayed as they were.
 
         ``merge(stored, incoming)`` gives the rows that the touched ranges shall hold:
         one per key, among them every stored key. ``incoming`` has the table's columns.
         """
-        before = self.ranges(version - 1)
+        before = self.ranges(version - 1 if base is None else base)
         first_keys = [r.first_key for r in before]
         touched = {r[0] for r in _range_of(F.col(self.key), first_keys, incoming.select(self.key)).select(RANGE).distinct().collect()}
         stored = self._load([before[i].folder for i in touched if before[i].n], incoming.schema)

@@ -3,7 +3,9 @@ All rows are made up for the tests."""
 
 from pyspark.sql import functions as F
 
+from fleetgrid.operators import keyed
 from fleetgrid.operators.rangestore import RangeStore
+from fleetgrid.streaming import jobs
 
 ROW = "row_key string, v int"
 
@@ -47,3 +49,23 @@ def test_ranges_that_grew_are_cut(spark, tmp_out):
     assert rows_of(store.read()) == sorted([("é", 1), ("m", 1)] + [(f"n{i}", i) for i in range(60)])
     kept = store.upsert(spark.createDataFrame([("zz", 9), ("n0", 100)], ROW), newest, 3)
     assert kept and ("n0", 100) in rows_of(store.read()) and len(rows_of(store.read())) == 63
+
+
+def test_small_batches_wait_beside_the_store_until_they_are_worth_a_rewrite(spark, tmp_out):
+    def fixes(speed, plans, received):
+        return spark.sql(f"""select concat('P', id) plan_no, 'T' truck_no, timestamp_ntz'2026-03-01 10:00:00' ts, 1.0D lat, 2.0D lon,
+                             {speed}D speed, timestamp_ntz'2026-03-01 {received}' received_at from range({plans})""")
+
+    initial = keyed.to_keyed_rows(fixes(0, 40, "10:00:00"))
+    schema = fixes(0, 1, "10:00:00").schema
+    # The third batch was received before the second; the fourth is as large as the store.
+    for i, (speed, plans, received) in enumerate([(1, 9, "11:00:00"), (2, 6, "13:00:00"), (3, 8, "12:00:00"), (4, 41, "12:30:00")]):
+        fixes(speed, plans, received).coalesce(1).write.parquet(f"{tmp_out}/landed/{i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_out}/landed/*")
+        jobs.start_store_upsert(stream, initial, f"{tmp_out}/store", f"{tmp_out}/checkpoint").awaitTermination()
+        got = {r.others.plan_no: r.attribute.speed for r in jobs.store_result(spark, f"{tmp_out}/store").collect()}
+        versions = [v for v, _ in RangeStore(spark, f"{tmp_out}/store").versions.entries()]
+        assert versions == ([0, 4] if i == 3 else [0])
+        if i == 2:
+            assert got == {f"P{k}": 2 if k < 6 else 3 if k < 8 else 1 if k < 9 else 0 for k in range(40)}
+    assert got == {f"P{k}": 2 if k < 6 else 4 for k in range(41)}
