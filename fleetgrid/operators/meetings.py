@@ -33,21 +33,25 @@ def _cells(value: str, below: float, above: float, size: float) -> Column:
 def contacts(fixes: DataFrame, radius_m: float, seconds: int) -> DataFrame:
     """``truck_a, truck_b, ts, dist_m``: for two trucks and the later time of two fixes at
     most ``seconds`` apart and closer than ``radius_m``, their least distance."""
-    size, span = 2 * radius_m, 2 * seconds * SECOND
+    # Larger cells need fewer copies of a fix, which cost more than the further pairs to compare.
+    size, span = 4 * radius_m, 4 * seconds * SECOND
     margin = radius_m + 0.01  # coordinates are rounded
     fixes = _on_globe(fixes.filter(located()).select("truck_no", "ts", "lat", "lon").distinct())
+    # One number stands for a cell. Should two cells share it, the pairs are still compared exactly.
+    number = F.xxhash64(*[f"{axis}c" for axis in AXES], "_tc").alias("_cell")
     cells = [F.floor(F.col(axis) / size).alias(f"{axis}c") for axis in AXES] + [F.floor(F.col("_t") / span).alias("_tc")]
-    earlier = fixes.select(F.col("truck_no").alias("_truck"), F.col("_t").alias("_before"), F.col("lat").alias("_lat"),
-                           F.col("lon").alias("_lon"), *cells)
+    earlier = fixes.select("*", *cells).select(number, F.col("truck_no").alias("_truck"), F.col("ts").alias("_ts"),
+                                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     later = fixes
     for axis in AXES:
         later = later.select("*", _cells(axis, margin, margin, size).alias(f"{axis}c"))
-    later = later.select("truck_no", "ts", "lat", "lon", "_t", *[f"{axis}c" for axis in AXES],
-                         _cells("_t", seconds * SECOND, 0, span).alias("_tc"))
+    later = (later.select("*", _cells("_t", seconds * SECOND, 0, span).alias("_tc"))
+             .select(number, "truck_no", "ts", "lat", "lon"))
     # Of two fixes at the same time, the smaller truck's counts as the earlier one.
-    in_order = (F.col("_before") < F.col("_t")) | ((F.col("_before") == F.col("_t")) & (F.col("_truck") < F.col("truck_no")))
-    close = (later.join(earlier, [*[f"{axis}c" for axis in AXES], "_tc"])
-             .filter((F.col("_truck") != F.col("truck_no")) & in_order & (F.col("_t") - F.col("_before") <= seconds * SECOND))
+    in_order = (F.col("_ts") < F.col("ts")) | ((F.col("_ts") == F.col("ts")) & (F.col("_truck") < F.col("truck_no")))
+    apart = wall_micros(F.col("ts")) - wall_micros(F.col("_ts"))
+    close = (later.join(earlier, "_cell")
+             .filter((F.col("_truck") != F.col("truck_no")) & in_order & (apart <= seconds * SECOND))
              .withColumn("dist_m", haversine_m("lon", "lat", "_lon", "_lat")).filter(F.col("dist_m") < radius_m))
     return (close.groupBy(F.least("truck_no", "_truck").alias("truck_a"), F.greatest("truck_no", "_truck").alias("truck_b"), "ts")
             .agg(F.min("dist_m").alias("dist_m")))

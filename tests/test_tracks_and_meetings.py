@@ -52,3 +52,8 @@ def test_meetings_across_the_date_line_and_at_the_limits(spark):
     got = [(r.truck_a, r.truck_b, r.first_ts, r.last_ts, round(r.min_dist_m)) for r in meetings.meetings(fixes).orderBy("first_ts").collect()]
     assert got == [("A", "B", at("10:02:00"), at("10:12:00"), 56), ("A", "B", at("10:22:01"), at("10:22:01"), 0)]
     assert meetings.meetings(fixes.limit(0)).count() == 0
+
+
+def test_fixes_are_moved_with_one_number_for_their_cell(spark):
+    plan = meetings.contacts(spark.createDataFrame([fix("A", "10:00:00")], FIX), 200.0, 120)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_cell" in plan
