@@ -13,7 +13,7 @@ ids that the model's own merging gives.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from fleetgrid.llm.encoding import PieceCache
 MARK = "▁"  # stands for a space inside pieces
 NEVER = 1 << 40
 MEMO_BITS = 20
+PIECES_AT_ONCE = 20_000
 
 
 class PieceModel:
@@ -76,6 +77,17 @@ class PieceModel:
         self.memo_keys = np.full(1 << MEMO_BITS, -1, dtype=np.int64)
         self.memo = np.zeros(1 << MEMO_BITS, dtype=bool)
 
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
+        """The least and greatest eight bytes that begin with each piece; for longer pieces
+        the next eight bytes from each ``start`` on, and how many bits of them are unused."""
+        names = [self.bytes_of[i] for i in self.pieces]
+        low, high = (np.array([int.from_bytes(n[:8].ljust(8, fill), "big") for n in names], dtype=np.uint64) for fill in (b"\0", b"\xff"))
+        rest = [(start, np.array([int.from_bytes(n[start:start + 8].ljust(8, b"\0"), "big") for n in names], dtype=np.uint64),
+                 np.array([8 * max(0, 8 - max(0, len(n) - start)) for n in names], dtype=np.uint64))
+                for start in range(8, int(self.lengths.max()), 8)]
+        return low, high, rest
+
     @staticmethod
     def _name(names: dict[int, str], a: int, b: int) -> str | None:
         return names[a] + names[b] if a >= 0 and b >= 0 else None
@@ -142,19 +154,15 @@ def occurrences(model: PieceModel, raw: np.ndarray) -> tuple[np.ndarray, np.ndar
     heads = _heads(raw)
     suffixes = np.argsort(heads[:len(raw)])
     ordered = heads[suffixes]
-    names = [model.bytes_of[i] for i in model.pieces]
-    low = np.array([int.from_bytes(n[:8].ljust(8, b"\0"), "big") for n in names], dtype=np.uint64)
-    high = np.array([int.from_bytes(n[:8].ljust(8, b"\xff"), "big") for n in names], dtype=np.uint64)
+    low, high, rest = model.spelled
     first = np.searchsorted(ordered, low)
     which, place = wh.spread(np.searchsorted(ordered, high, side="right") - first)
     at, piece = suffixes[first[which] + place], model.pieces[which]
     # Suffixes are sorted by their first eight bytes; longer pieces compare the rest.
     good = np.ones(len(at), dtype=bool)
     long = np.flatnonzero(model.lengths[piece] > 8)
-    for start in range(8, int(model.lengths.max()), 8):
+    for start, tails, spare in rest:
         long = long[model.lengths[piece[long]] > start]
-        tails = np.array([int.from_bytes(n[start:start + 8].ljust(8, b"\0"), "big") for n in names], dtype=np.uint64)
-        spare = np.array([8 * max(0, 8 - max(0, len(n) - start)) for n in names], dtype=np.uint64)
         w = which[long]
         shift = np.minimum(spare[w], np.uint64(63))
         good[long] &= (heads[np.minimum(at[long] + start, len(heads) - 1)] >> shift) == (tails[w] >> shift)
@@ -227,6 +235,11 @@ class PieceEncoder(PieceCache):
         return np.flatnonzero(space[1:] & ~space[:-1]) + 1
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Every byte takes part in many occurrences, so only some pieces are in memory at a time.
+        done = [self._encode_some(pieces[i:i + PIECES_AT_ONCE]) for i in range(0, len(pieces), PIECES_AT_ONCE)]
+        return np.concatenate([ids for ids, _ in done]), np.concatenate([sizes for _, sizes in done])
+
+    def _encode_some(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [p.encode() for p in pieces]
         raw = np.frombuffer(b"\0".join(encoded) + b"\0", dtype=np.uint8)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
