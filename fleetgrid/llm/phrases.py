@@ -26,8 +26,8 @@ from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
 # Bytes of text in a block, in the automaton that a task sends, and in a range.
-BLOCK_BYTES = 2 << 20
-SENT_BYTES = 6 << 20
+BLOCK_BYTES = 1 << 20
+SENT_BYTES = 4 << 20
 RANGE_BYTES = 8 << 20
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
