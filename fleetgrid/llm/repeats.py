@@ -36,12 +36,24 @@ def _pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None)
     return planes + (b"" if hashes is None else hashes.tobytes())
 
 
-def _unpack(blob: bytes, hashed: bool) -> tuple[np.ndarray, ...]:
-    n = len(blob) // (20 if hashed else 12)
+def _unpack(blob: bytes | pa.Buffer, width: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and places of what ``_pack`` made; ``width`` is 20 with hashes."""
     raw = np.frombuffer(blob, np.uint8)
+    n = len(raw) // width
     ids = np.cumsum(np.ascontiguousarray(raw[:8 * n].reshape(8, n).T).view(np.int64).ravel())
-    places = np.ascontiguousarray(raw[8 * n:12 * n].reshape(4, n).T).view(np.uint32).ravel()
-    return (ids, places, raw[12 * n:].copy().view(np.uint64)) if hashed else (ids, places)
+    return ids, np.ascontiguousarray(raw[8 * n:12 * n].reshape(4, n).T).view(np.uint32).ravel()
+
+
+def _hashes(blob: pa.Buffer) -> np.ndarray:
+    """The hashes where they lie in what ``_pack`` made, without a copy."""
+    return np.frombuffer(blob, np.uint64, offset=len(blob) // 20 * 12)
+
+
+def _repeated(parts: list[np.ndarray]) -> np.ndarray:
+    """The values that occur more than once in all parts together, sorted."""
+    values = np.concatenate(parts)
+    values.sort()
+    return np.unique(values[1:][values[1:] == values[:-1]])
 
 
 def _later(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -89,17 +101,29 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, owner_bytes: int = OWNER
                                    pa.array([r[1] for r in rows], pa.binary())], names=["owner", "block", "packed"])
 
     def judge(group: pa.Table) -> pa.Table:
-        blocks, blobs = group.column("block").to_pylist(), group.column("packed").to_pylist()
-        if group.column("owner")[0].as_py() >= 0:  # others are settled
-            parts = [_unpack(b, True) for b in blobs]
+        if group.column("owner")[0].as_py() < 0:  # settled
+            return group.select(["block", "packed"])
+        # Most windows occur once: only the others are unpacked and sorted.
+        blobs = [b.as_buffer() for b in group.column("packed")]
+        repeated = _repeated([_hashes(b) for b in blobs])
+        blocks, parts = [], []
+        for block, blob in zip(group.column("block").to_pylist(), blobs):
+            hashes = _hashes(blob)
+            at = np.searchsorted(repeated, hashes)
+            hit = np.flatnonzero(repeated.take(at, mode="clip") == hashes) if len(repeated) else at[:0]
+            if len(hit):
+                ids, places = _unpack(blob, 20)
+                blocks.append(block)
+                parts.append((ids[hit], places[hit], hashes[hit]))
+        found = []
+        if parts:
             later = _later(*(np.concatenate(c) for c in zip(*parts)))
             cuts = np.cumsum([len(p[0]) for p in parts])[:-1]
             found = [(block, _pack(p[0][x], p[1][x])) for block, p, x in zip(blocks, parts, np.split(later, cuts)) if x.any()]
-            blocks, blobs = [f[0] for f in found], [f[1] for f in found]
-        return pa.table({"block": pa.array(blocks, pa.int64()), "packed": pa.array(blobs, pa.binary())})
+        return pa.table({"block": pa.array([f[0] for f in found], pa.int64()), "packed": pa.array([f[1] for f in found], pa.binary())})
 
     def merge(group: pa.Table) -> pa.Table:
-        parts = [_unpack(b, False) for b in group.column("packed").to_pylist()]
+        parts = [_unpack(b.as_buffer()) for b in group.column("packed")]
         ids, places = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((places, ids))
         ids, places = ids[order], places[order].astype(np.int64)

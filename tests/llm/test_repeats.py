@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fleetgrid.llm.repeats import remove_repeats
+from fleetgrid.llm.repeats import _hashes, _pack, _repeated, _unpack, remove_repeats
 
 
 def brute(rows, window):
@@ -50,3 +52,14 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_windows_are_found_without_copying_the_others():
+    n = 500_000
+    ids, places = np.arange(n) // 100, np.arange(n) % 100
+    hashes = np.arange(n, dtype=np.uint64)
+    hashes[-2:] = 7
+    blob = pa.py_buffer(_pack(ids, places, hashes))
+    assert np.shares_memory(_hashes(blob), np.frombuffer(blob, np.uint8))
+    assert _repeated([_hashes(blob)[:n // 2], _hashes(blob)[n // 2:]]).tolist() == [7]
+    assert [x.tolist() for x in _unpack(blob, 20)] == [ids.tolist(), places.tolist()]
