@@ -17,9 +17,9 @@ from fleetgrid.sources.sinks import write_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text looks like those labelled as good."""
-    scored = queries.score_quality(docs, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    poor = scored.filter("predicted = 0").select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    scored = queries.score_quality(docs, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"),
+                                   keep=[c for c in docs.columns if c != "doc_id"])
+    return scored.filter("predicted = 1").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

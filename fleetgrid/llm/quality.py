@@ -11,13 +11,14 @@ its nearest neighbours vote with the weight of their similarity.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetgrid.llm import wordhash as wh
 
@@ -162,11 +163,13 @@ def score_counts(model: Neighbours, counts: np.ndarray, nearest: int) -> np.ndar
     return np.clip(scores, 0, 1)
 
 
-def score(docs: DataFrame, model: Neighbours, nearest: int = 25) -> DataFrame:
+def score(docs: DataFrame, model: Neighbours, nearest: int = 25, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, score`` for every text: the likelihood of label 1, from 0 to 1.
 
     Texts without words get the share of
     label 1 among the labels, or 0.5 without labels. Equal texts score equally.
+    The columns named by ``keep`` stay beside the score, so that texts can be
+    chosen by it without a join.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * per_label vectors
 
@@ -174,8 +177,8 @@ def score(docs: DataFrame, model: Neighbours, nearest: int = 25) -> DataFrame:
         for batch in wh.text_blocks(batches, block_bytes=1 << 20):
             values = [score_counts(shared.value, term_counts(batch.column("text").slice(i, 250)), nearest)
                       for i in range(0, batch.num_rows, 250)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.concatenate(values))], names=["doc_id", "score"])
+            yield pa.record_batch([*[batch.column(c) for c in kept], pa.array(np.concatenate(values))], names=[*kept, "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(scores, f"doc_id {kind}, score double"))
+    kept = ["doc_id", *keep]
+    rows = docs.select(*dict.fromkeys([*kept, "text"]))
+    return rows.mapInArrow(scores, StructType([*docs.select(*kept).schema, StructField("score", DoubleType())]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read(spark, tables_dir, "labels"))
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` and the columns named by ``keep``."""
     known = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return (quality.score(docs, quality.fit(labelled, known))
+    return (quality.score(docs, quality.fit(labelled, known), keep=keep)
             .select("doc_id", held_out().alias("held_out"), "score",
-                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+                    (F.col("score") >= 0.5).cast("int").alias("predicted"), *keep))
 
 
 # Longest fitting rule first; everything else is left to the reputation of the host.

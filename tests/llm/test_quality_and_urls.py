@@ -48,6 +48,8 @@ def test_odd_texts_and_missing_labels_get_defined_scores(spark):
     one_kind = spark.createDataFrame([(4, 1)], "doc_id long, label int")
     assert {r.score for r in quality.score(odd, quality.fit(odd, one_kind)).collect()} == {1.0}
     assert quality.score(odd.limit(0), quality.fit(odd, one_kind)).count() == 0
+    beside = quality.score(odd, quality.fit(odd, nothing), keep=["text", "label"])
+    assert beside.drop("score").exceptAll(odd).isEmpty() and beside.count() == 5
 
 
 def plain_verdict(url):
