@@ -5,22 +5,26 @@ part. A passage begins a little before each word that licences go by ("general
 public license", "apache", "all rights reserved") and ends before the next such
 word. A multinomial logistic regression over its words and word pairs names the
 family of the licence (such as GPL or BSD) or calls it unknown. It is trained on the
-notices below, whole and in part, against ordinary paragraphs of the corpus, and how
-sure it must be is calibrated on further ordinary paragraphs. What it names counts
-only if the passage fits a template of that family, which also tells the version and
+notices below, whole and in part, against half of all ordinary paragraphs of the corpus,
+and how sure it must be is calibrated on the other half. What it names counts only if the passage fits a template of that family, which also tells the version and
 variant.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.tables import fold_case
+from fleetgrid.session import new_scratch_path
+from fleetgrid.sources.sinks import write_table
 
 UNKNOWN = "unknown"
 BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -162,11 +166,13 @@ LANDMARK = (r"(?:apache|isc|bsd|cc|cc0|spdx)\b|mit (?:x11 |expat )?licen"
             r"|mit\b(?<=(?:the|under|license|licence|licensed|licenced|identifier|or|and) mit)"
             r"|(?:general|mozilla) public licen|[al]?gpl|mpl|permission (?:is hereby granted|to use copy)"
             r"|redistribution and use in source|creative ?commons|all rights reserved|no part of this")
+# What fits a template holds one of these, which is quicker to see than a template.
+TEMPLATE_HINTS = ["apache", " mit ", "permission", "gpl", "general public", "mozilla", "mpl", " isc ", "spdx", "bsd", " cc", "creative",
+                  "all rights reserved", "no part of this", "redistribution"]
 # Characters before and after a landmark: about as long as short, middle and long notices.
 STRETCHES = [(20, 60), (60, 140), (160, 300)]
-# Ordinary paragraphs for training and as many for calibration, from about this many documents.
-BACKGROUND_PARAGRAPHS = 2000
-BACKGROUND_DOCUMENTS = 8000
+# All ordinary paragraphs together weigh as much as this many examples of notices, however many there are.
+BACKGROUND_WEIGHT = 2000
 # Notices of more words are learned whole, not in part.
 LONGEST_DIVIDED = 40
 FALSE_ALARMS = 0.001
@@ -264,46 +270,38 @@ def _examples() -> list[tuple[str, str]]:
 
 
 def background(docs: DataFrame) -> DataFrame:
-    """``odd, terms`` of a bounded sample of paragraphs that fit no template.
-
-    Hashes of ids and lines choose it, so it is the same in every run. Only a
-    number of documents that doesn't grow with the table is cut into lines.
-    """
-    share = min(1.0, BACKGROUND_DOCUMENTS / max(1, docs.count()))
-    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) < int(share * 1_000_000_007))
+    """``odd, terms`` of all paragraphs of at least two words that fit no template."""
     any_template = f" (?:{'|'.join(TEMPLATES.values())}|redistribution and use in source)"
-    return (some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-            .select("doc_id", "line", _plain(F.col("body")).alias("body")).filter(F.col("body").rlike("[^ ] [^ ]"))
-            .orderBy(F.xxhash64("body"), "doc_id", "line").limit(2 * BACKGROUND_PARAGRAPHS)
-            .filter(~F.col("body").rlike(any_template))
-            .select("doc_id", "line", F.pmod(F.xxhash64("doc_id", "line"), F.lit(2)).alias("odd"), _terms(F.col("body")).alias("terms")))
+    body = F.col("body")
+    hint = reduce(or_, [body.contains(word) for word in TEMPLATE_HINTS])
+    # The lines are made plain before they become rows, so that this happens once for each.
+    return (docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _plain)).alias("line", "body"))
+            .filter(F.trim(body).contains(" ") & ~(hint & body.rlike(any_template)))
+            .select(F.pmod(F.xxhash64("doc_id", "line"), F.lit(2)).alias("odd"), _terms(body).alias("terms")))
 
 
 def train(spark: SparkSession, docs: DataFrame) -> LicenceModel:
-    """Trains on the notices and half of the sample of paragraphs of ``docs``; the other
+    """Trains on the notices and half of the ordinary paragraphs of ``docs``; the other
     half sets how sure the model must be, so that at most ``FALSE_ALARMS`` of it pass."""
-    notices = (spark.createDataFrame(_examples(), "family string, text string")
+    notices = (spark.createDataFrame(_examples(), "family string, text string").coalesce(1)
                .select("family", _terms(_plain(F.col("text"))).alias("terms")))
-    ordinary = background(docs).cache()
-    rows = notices.unionByName(ordinary.filter("odd = 0").select(F.lit(UNKNOWN).alias("family"), "terms"))
-    rows = rows.withColumn("label", (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double"))
-    rows = rows.coalesce(1).cache()  # a few thousand short rows at any size of the corpus
-    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=2.0).fit(rows)
-    fitted = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=60).fit(counter.transform(rows))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=2.0).fit(notices)
+    ordinary = write_table(counter.transform(background(docs)).select("odd", "features"), new_scratch_path(spark, "ordinary-paragraphs"))
+    counts = {r["odd"]: r["count"] for r in ordinary.groupBy("odd").count().collect()}
+    label = (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double")
+    weight = min(1.0, BACKGROUND_WEIGHT / max(1, counts.get(0, 0)))
+    rows = (counter.transform(notices).select(label.alias("label"), F.lit(1.0).alias("weight"), "features")
+            .unionByName(ordinary.filter("odd = 0").select(F.lit(0.0).alias("label"), F.lit(weight).alias("weight"), "features")))
+    fitted = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=60, weightCol="weight").fit(rows)
     matrix = fitted.coefficientMatrix.toArray()
     weights = {term: [float(w) for w in matrix[:, j]] for j, term in enumerate(counter.vocabulary) if matrix[:, j].any()}
     model = LicenceModel(spark.createDataFrame(list(weights.items()), "term string, weights array<double>"),
                          [float(b) for b in fitted.interceptVector], 0.5)
-    # Lines without any known term are certainly unknown, so the share is over all lines.
-    held = ordinary.filter("odd = 1")
-    count = held.count()
-    alarms = [r.probability for r in _logits(held, ["doc_id", "line"], model).select(_notice_probability().alias("probability"))
-              .filter("probability > 0.5").collect()]
-    allowed = int(count * FALSE_ALARMS)
-    if len(alarms) > allowed:
-        model.least_probability = max(0.5, sorted(alarms, reverse=True)[allowed])
-    rows.unpersist()
-    ordinary.unpersist()
+    alarms = (fitted.transform(ordinary.filter("odd = 1")).select((1 - vector_to_array("probability")[0]).alias("probability"))
+              .filter("probability > 0.5").orderBy(F.desc("probability")))
+    first_allowed = alarms.offset(int(counts.get(1, 0) * FALSE_ALARMS)).first()
+    if first_allowed:
+        model.least_probability = first_allowed["probability"]
     return model
 
 

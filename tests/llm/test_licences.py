@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetgrid.llm.licences import BSD_GRANT, NOTICES, find_licences, train
+from fleetgrid.llm.licences import BSD_GRANT, NOTICES, background, find_licences, train
 
 SCHEMA = "doc_id long, text string, line string"
 
@@ -102,3 +102,8 @@ def test_long_conditions_and_repeated_rows(spark, trained):
 
 def test_empty_table(spark, trained):
     assert find_licences(spark.createDataFrame([], SCHEMA), trained).count() == 0
+
+
+def test_all_ordinary_paragraphs_are_learned_from(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('the first line ', id, '\nthe second line\n\nReleased under the MIT License.') AS text")
+    assert background(docs).count() == 18_000
