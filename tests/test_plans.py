@@ -8,6 +8,7 @@ from fleetgrid.plans import (clustering_queries, export_queries, fix_queries, ma
 
 
 def plan_text(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")  # filters are cut short otherwise
     return df._jdf.queryExecution().executedPlan().toString()
 
 
