@@ -6,12 +6,14 @@ a single root. Every cell knows the box around its pieces, which bounds the
 distance to its roads from below, and one of its roads, which bounds the least
 distance from above.
 
-A search starts at the root and opens, level by level, only cells that can still
-hold the nearest road. All levels join on the number of the cell above, so no two
-tables are paired in full, and a position far from every road opens about as many
-cells as one beside a road. The search is one chain of joins over positions that
-were dealt out once: the road tree is broadcast where its size allows, and the
-grouping by position reuses the first shuffle.
+Positions close together have much the same roads around them, so they are gathered
+in tiles, and the tree is searched once per tile for all roads that can be nearest to
+any of its positions. A search starts at the root and opens, level by level, only
+cells that can still hold such a road. All levels join on the number of the cell
+above, so no two tables are paired in full, and a tile far from every road opens about
+as many cells as one beside a road. The search is one chain of joins over tiles that
+were dealt out once; the road tree is broadcast where its size allows. In the end
+every position is compared with the few roads of its tile.
 
 A forest holds one tree per group of roads, for searches among some groups only.
 """
@@ -34,6 +36,7 @@ GEOMETRY = ["road_id", "ax", "ay", "bx", "by"]
 BROADCAST_BYTES = 256 << 20
 ROW_BYTES = 128
 TIE_M = 0.002               # roads this much farther than the nearest can still tie with it
+TILES = 2                   # tiles per side of a leaf cell
 
 
 class RoadForest:
@@ -57,6 +60,7 @@ class RoadForest:
         area = max(mid_x[1] - mid_x[0], 1.0) * max(mid_y[1] - mid_y[0], 1.0)
         extent = max(x1 - x0, y1 - y0, 1.0)
         leaf = max(2 * math.sqrt(area / self.count), 50.0, extent / (MAX_LEAVES - 1))
+        self.leaf = leaf
         self.depth = max(1, math.ceil(math.log(extent / leaf + 1, FAN)))
         self.bits = 2 * self.depth
         pieces = self._pieces(roads, leaf, x0, y0)
@@ -101,28 +105,46 @@ class RoadForest:
         """``keys, road_id, dist_m`` of the nearest road: the least distance rounded to
         the millimetre, then the smallest ``road_id``.
 
-        ``positions`` has one row for each value of ``keys``, with ``x, y`` and what
-        ``trees`` reads: the list of trees to search (all roads are in tree 0 by
-        default). Positions without any road in their trees have no row.
+        ``positions`` has one row for each value of ``keys``, among them ``x, y``, and what
+        ``trees`` reads: the list of trees to search, which must follow from the other keys
+        (all roads are in tree 0 by default). Positions without any road in their trees have no row.
         """
         if not self.count:
             return positions.limit(0).select(*keys, F.lit(0).cast("long").alias("road_id"), F.lit(0.0).alias("dist_m"))
-        keep = list(dict.fromkeys(["_key", *keys, "x", "y"]))
-        trees = F.array(F.lit(0).cast("long")) if trees is None else trees
+        tile = [*(k for k in keys if k not in ("x", "y")), "_column", "_row"]
+        # Numbers of tiles stay doubles: a position may lie anywhere.
+        placed = positions.withColumns({c: F.rint(F.col(a) * TILES / self.leaf) for c, a in (("_column", "x"), ("_row", "y"))})
+        listed = F.array(F.lit(0).cast("long")) if trees is None else F.first(trees)
+        tiles = placed.groupBy(*tile).agg(*[f(a).alias(f"_{f.__name__}_{a}") for f in (F.min, F.max) for a in "xy"], listed.alias("_trees"))
+        scored = placed.select(*keys, "_column", "_row").join(self._around(tiles, tile), tile).select(
+            *keys, "road_id", segment_distance("x", "y", "ax", "ay", "bx", "by").alias("_d"))
+        best = F.min(F.struct(F.round(F.col("_d") * 1000).alias("mm"), "road_id", F.col("_d").alias("dist_m"))).alias("_best")
+        return scored.groupBy(*keys).agg(best).select(*keys, "_best.road_id", "_best.dist_m")
+
+    def _around(self, tiles: DataFrame, tile: list[str]) -> DataFrame:
+        """``tile`` and the geometry of every road that can be nearest to a position in it.
+
+        No position is farther from the middle of its tile than half the diagonal of the
+        box around the tile's positions. So the road nearest to any of them is at most a
+        whole diagonal farther from the middle than the road nearest to the middle.
+        """
+        middle = [((F.col(f"_min_{a}") + F.col(f"_max_{a}")) / 2).alias(a) for a in "xy"]
+        diagonal = F.expr("sqrt(pow(_max_x - _min_x, 2) + pow(_max_y - _min_y, 2))")
+        keep = ["_key", *tile, "x", "y", "_slack"]
         # A key of whole numbers lets all steps below share this one shuffle.
-        live = (positions.withColumn("_key", F.xxhash64(*keys)).withColumn("_trees", trees)
+        live = (tiles.select(F.xxhash64(*tile).alias("_key"), *tile, *middle, (diagonal + TIE_M).alias("_slack"), "_trees")
                 .repartition(fan_out_partitions(self.spark), "_key")
                 .select(*keep, F.explode("_trees").alias("_tree"))
                 .select(*keep, F.shiftleft("_tree", 2 * self.bits).alias("_at")))
-        place = Window.partitionBy("_key", *keys)
+        place = Window.partitionBy("_key", *tile)
         below = F.expr("sqrt(pow(greatest(lx - x, 0D, x - hx), 2) + pow(greatest(ly - y, 0D, y - hy), 2))")
         for level in range(self.depth - 1, -1, -1):
             cells = self._side(self.nodes.filter(F.col("level") == level).drop("level"))
             live = (live.join(cells, F.col("_at") == F.col("above"))
                     .select(*keep, "cell", below.alias("_least"), segment_distance("x", "y", "ax", "ay", "bx", "by").alias("_known"))
                     .withColumn("_bound", F.min("_known").over(place))
-                    .filter(~(F.col("_least") > F.col("_bound") + TIE_M)).select(*keep, F.col("cell").alias("_at")))
-        scored = live.join(self._side(self.members), F.col("_at") == F.col("cell")).select(
-            "_key", *keys, "road_id", segment_distance("x", "y", "ax", "ay", "bx", "by").alias("_d"))
-        best = F.min(F.struct(F.round(F.col("_d") * 1000).alias("mm"), "road_id", F.col("_d").alias("dist_m"))).alias("_best")
-        return scored.groupBy("_key", *keys).agg(best).select(*keys, "_best.road_id", "_best.dist_m")
+                    .filter(~(F.col("_least") > F.col("_bound") + F.col("_slack"))).select(*keep, F.col("cell").alias("_at")))
+        near = (live.join(self._side(self.members), F.col("_at") == F.col("cell"))
+                .select(*keep, *GEOMETRY, segment_distance("x", "y", "ax", "ay", "bx", "by").alias("_known"))
+                .withColumn("_bound", F.min("_known").over(place)))
+        return near.filter(~(F.col("_known") > F.col("_bound") + F.col("_slack"))).select(*tile, *GEOMETRY)
