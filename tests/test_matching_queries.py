@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgrid.operators import grid, matching, routes
+from fleetgrid.operators.roadtree import RoadForest
 from fleetgrid.plans import matching_queries
 from tests.oracle import assert_same
 
@@ -109,6 +110,31 @@ def test_far_positions_and_stray_roads_match_by_brute_force(spark):
         assert r.road_id == (None if r.x is None else nearest(r.x, r.y)), r
 
 
+def test_positions_close_together_share_a_search(spark, monkeypatch):
+    searched = []
+    around = RoadForest._around
+
+    def counted(self, tiles, tile):
+        searched.append(tiles.count())
+        return around(self, tiles, tile)
+
+    monkeypatch.setattr(RoadForest, "_around", counted)
+    rng = random.Random(5)
+    rows = [(i, *(rng.uniform(0, 5000) for _ in range(4))) for i in range(50)]
+    roads = spark.createDataFrame(rows, "road_id long, ax double, ay double, bx double, by double")
+    points = [(1000 + rng.random(), 1000 + rng.random()) for _ in range(200)]
+    found = matching.nearest_road(spark.createDataFrame(points, "x double, y double"), roads).collect()
+
+    def distance(x, y, ax, ay, bx, by):
+        along = ((x - ax) * (bx - ax) + (y - ay) * (by - ay)) / ((bx - ax) ** 2 + (by - ay) ** 2)
+        along = min(1, max(0, along))
+        return math.hypot(x - ax - along * (bx - ax), y - ay - along * (by - ay))
+
+    assert len(found) == 200 and searched[0] <= 4
+    for r in found:
+        assert r.road_id == min(rows, key=lambda road: distance(r.x, r.y, *road[1:]))[0]
+
+
 def test_best_matches_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(7)
     sets = {i: {rng.randrange(rng.choice([5, 40])) for _ in range(rng.randrange(0, 12))} for i in range(120)}
