@@ -29,6 +29,7 @@ from fleetgrid.sources.sinks import write_table
 BLOCK_BYTES = 1 << 20
 SENT_BYTES = 4 << 20
 RANGE_BYTES = 8 << 20
+CUTS = 4  # an automaton is cut into this many groups of ranges, one after another
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD = ~BREAK & ~np.isin(np.arange(256), list(b" \t"))
 
@@ -80,9 +81,9 @@ def _build(batch: pa.RecordBatch, longest: int) -> Automaton:
             at = at[(text[end] == text[at]) & (piece[end] == piece[at])]
             step = word[at + depth - 1]
         arcs, reached, times = np.unique(state[at] * n + step, return_inverse=True, return_counts=True)
-        above.append(arcs // n if depth else np.full(len(arcs), -1))
-        symbol.append(arcs % n)
-        weight.append(times)
+        above.append((arcs // n if depth else np.full(len(arcs), -1)).astype(np.int32))
+        symbol.append((arcs % n).astype(np.int32))
+        weight.append(times.astype(np.int32))
         state[at] = reached + start
         start += len(arcs)
     return Automaton(*map(np.concatenate, (above, symbol, weight)), symbols)
@@ -92,8 +93,8 @@ def _unite(parts: list[Automaton]) -> Automaton:
     """One automaton with the paths of all, in which the weights of equal paths are summed."""
     coded = pa.concat_arrays([p.symbols for p in parts]).dictionary_encode()
     names = coded.indices.to_numpy()
-    shifts = np.cumsum([0] + [len(p.above) for p in parts])
-    above = np.concatenate([np.where(p.above >= 0, p.above + s, -1).astype(np.int32) for p, s in zip(parts, shifts)])
+    shifts = np.cumsum([0] + [len(p.above) for p in parts]).tolist()
+    above = np.concatenate([np.where(p.above >= 0, p.above.astype(np.int32) + s, np.int32(-1)) for p, s in zip(parts, shifts)])
     symbol = np.concatenate([names[p.symbol + s] for p, s in zip(parts, np.cumsum([0] + [len(p.symbols) for p in parts]))])
     weight = np.concatenate([p.weight for p in parts])
     n = max(1, len(coded.dictionary))
@@ -101,7 +102,7 @@ def _unite(parts: list[Automaton]) -> Automaton:
     at, source, start, out = np.flatnonzero(above < 0), None, 0, []
     while len(at):
         paths, reached = np.unique((0 if source is None else source * n) + symbol[at].astype(np.int64), return_inverse=True)
-        out.append((paths // n if source is not None else np.full(len(paths), -1), paths % n,
+        out.append(((paths // n if source is not None else np.full(len(paths), -1)).astype(np.int32), (paths % n).astype(np.int32),
                     np.bincount(reached, weights=weight[at]).astype(np.int64)))
         state[at] = reached + start
         start += len(paths)
@@ -131,14 +132,23 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=values[:1] - 1) > 0]
 
 
-def _cut(a: Automaton, bits: int) -> pa.RecordBatch:
-    """One row per range with its arcs and those that lead to them, which weigh nothing there.
-    ``above`` holds differences, most of which are 0 or 1 and compress well."""
-    owner = _owners(a, bits)
+def _cut(a: Automaton, bits: int) -> Iterator[pa.RecordBatch]:
+    """One row per range with its arcs and those that lead to them, which weigh nothing there."""
+    owner = _owners(a, bits).astype(np.int32)
+    group = max(1, (1 << bits) // CUTS)
+    for first in range(0, 1 << bits, group):
+        arcs = np.flatnonzero((owner >= first) & (owner < first + group))
+        if len(arcs):
+            yield _cut_out(a, owner, arcs, bits > 0)
+
+
+def _cut_out(a: Automaton, owner: np.ndarray, arcs: np.ndarray, shared: bool) -> pa.RecordBatch:
+    """The rows of the ranges that own ``arcs``. ``above`` holds differences, most of which
+    are 0 or 1 and compress well. Arcs that lead to others may lie in other ranges if ``shared``."""
     low = (1 << 32) - 1  # a key holds a range above and the number of an arc or word below
-    keys = _distinct((owner << 32) + np.arange(len(owner)))
+    keys = _distinct((owner[arcs].astype(np.int64) << 32) + arcs)
     needed, ways = [keys], keys
-    while bits:
+    while shared:
         above = a.above[ways & low]
         ways = _distinct((ways & ~low)[above >= 0] + above[above >= 0])
         if len(ways) == 0:
@@ -202,21 +212,27 @@ def count_runs(docs: DataFrame, longest: int = 3, least: int = 10, range_bytes:
     # Languages travel between line breaks, like words, so they must not hold any.
     texts = docs.select(F.url_encode(F.coalesce("lang", F.lit("und"))).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
+    def frequent(group: pa.Table) -> pa.Table:
+        found = _frequent(_unite_range(group), least)
+        wh.release_memory()
+        return found
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in wh.text_blocks(batches, block_bytes=BLOCK_BYTES):
             parts.append(_build(batch, longest))
             size += batch.column("text").nbytes
             if size >= SENT_BYTES:
-                cut, parts, size = _cut(_unite(parts), bits), [], 0
-                yield cut
-                del cut
-                pa.default_memory_pool().release_unused()
+                whole, parts, size = _unite(parts), [], 0
+                yield from _cut(whole, bits)
+                del whole
+                wh.release_memory()
         if any(len(p.above) for p in parts):
-            yield _cut(_unite(parts), bits)
+            whole, parts = _unite(parts), []
+            yield from _cut(whole, bits)
 
-    return (texts.mapInArrow(build, "owner long, symbols string, above binary, symbol binary, weight binary")
-            .groupBy("owner").applyInArrow(lambda group: _frequent(_unite_range(group), least), "lang string, phrase string, size int, n long")
+    return (texts.mapInArrow(wh.releasing(build), "owner long, symbols string, above binary, symbol binary, weight binary")
+            .groupBy("owner").applyInArrow(frequent, "lang string, phrase string, size int, n long")
             .withColumn("lang", F.url_decode("lang")))
 
 

@@ -10,8 +10,9 @@ final mixing step spreads them over all 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,24 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system. Worker processes live on after a task and
+    would otherwise keep what it used at most, while other tasks need memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable) -> Callable:
+    """``work`` on the batches of a task, after which its memory is given back."""
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+    return run
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches into slices of at most ``BLOCK_ROWS`` rows and about ``block_bytes``

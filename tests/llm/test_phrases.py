@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from fleetgrid.llm import phrases
@@ -59,3 +60,15 @@ def test_no_phrases(spark):
     assert phrases.find_phrases(empty).count() == 0
     few = spark.createDataFrame([(1, "one two three", "en", ""), (2, None, None, "")], SCHEMA)
     assert phrases.find_phrases(few).count() == 0
+
+
+def test_an_automaton_is_cut_in_several_smaller_batches():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(50)]
+    whole = phrases._build(pa.record_batch({"lang": pa.array(["en"] * 50), "text": pa.array(texts)}), 3)
+    cuts = list(phrases._cut(whole, 5))
+    assert len(cuts) == phrases.CUTS
+    owners = [o for c in cuts for o in c.column("owner").to_pylist()]
+    assert owners == sorted(set(owners))
+    united = phrases._unite([phrases._read(row) for c in cuts for row in c.to_pylist()])
+    assert phrases._frequent(united, 1).sort_by("phrase") == phrases._frequent(whole, 1).sort_by("phrase")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fleetgrid.llm import wordhash as wh
 from fleetgrid.llm.token_counts import count_section_tokens
 from fleetgrid.llm.token_files import read_token_index, write_token_files
 
@@ -67,3 +68,11 @@ def test_empty_table(spark, tokenizer_file, tmp_path):
     write_token_files(frame(spark, []), f"{tmp_path}/ids", tokenizer_file)
     assert read_token_index(spark, f"{tmp_path}/ids").count() == 0
     assert count_section_tokens(frame(spark, []), tokenizer_file).count() == 0
+
+
+def test_memory_is_given_back_after_the_last_batch(monkeypatch):
+    released = []
+    monkeypatch.setattr(wh, "release_memory", lambda: released.append(True))
+    rows = wh.releasing(lambda batches: (b for b in batches))(iter([1, 2]))
+    assert next(rows) == 1 and not released
+    assert list(rows) == [2] and released == [True]
