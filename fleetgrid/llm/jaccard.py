@@ -61,7 +61,7 @@ def _frequencies(texts: DataFrame, size: int):
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["slot", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = texts.select("text").mapInArrow(wh.releasing(count), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     table[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
     return texts.sparkSession.sparkContext.broadcast(table)
@@ -97,7 +97,7 @@ def _signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(n), sum1, sum2, sketches, lists],
                                   names=["doc_id", "n", "sum1", "sum2", "sketch", "prefix"])
 
-    return texts.mapInArrow(sign, "doc_id long, n long, sum1 long, sum2 long, sketch array<long>, prefix array<long>")
+    return texts.mapInArrow(wh.releasing(sign), "doc_id long, n long, sum1 long, sum2 long, sketch array<long>, prefix array<long>")
 
 
 def _whole_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -113,7 +113,7 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch([block.column("doc_id"), pa.ListArray.from_arrays(
                     pa.array(ends.astype(np.int32)), pa.array(grams.view(np.int64)))], names=["doc_id", "grams"])
 
-    return texts.withColumn("slot", wanted.slot("doc_id")).mapInArrow(collect, "doc_id long, grams array<long>")
+    return texts.withColumn("slot", wanted.slot("doc_id")).mapInArrow(wh.releasing(collect), "doc_id long, grams array<long>")
 
 
 def _near(percent: int) -> Column:

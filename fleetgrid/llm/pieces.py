@@ -265,7 +265,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     # A mark in the text itself reads as a space, as in the library.
     spaced = F.when(F.length("text") > 0, F.concat(F.lit(" "), F.replace("text", F.lit(MARK), F.lit(" ")))).otherwise("")
-    return docs.select("doc_id", F.coalesce(spaced, F.lit("")).alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", F.coalesce(spaced, F.lit("")).alias("text")).mapInArrow(wh.releasing(run), f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -288,4 +288,4 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
                                       names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(wh.releasing(run), f"doc_id {kind}, ids array<int>, text string")

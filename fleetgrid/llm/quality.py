@@ -132,7 +132,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
 
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(picked), "doc_id").select("text", "label")  # at most 2 * per_label ids
-              .mapInArrow(count, "label int, terms array<int>, times array<int>"))
+              .mapInArrow(wh.releasing(count), "label int, terms array<int>, times array<int>"))
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches), kinds)
@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
 
     # One task fits the bounded sample; the driver sees only the small model.
     kinds = pa.schema({"label": pa.int32(), "terms": pa.list_(pa.int32()), "times": pa.list_(pa.int32())})
-    fitted = sample.repartition(1).mapInArrow(decompose, "model binary")
+    fitted = sample.repartition(1).mapInArrow(wh.releasing(decompose), "model binary")
     weights, axes, vectors, y = pickle.loads(fitted.first()[0])
     seen = np.array([(y == label).sum() for label in (0, 1)])
     votes = np.array([totals.get(label, 0) / max(1, seen[label]) for label in (0, 1)], dtype=np.float32)
@@ -181,4 +181,4 @@ def score(docs: DataFrame, model: Neighbours, nearest: int = 25, keep: Sequence[
 
     kept = ["doc_id", *keep]
     rows = docs.select(*dict.fromkeys([*kept, "text"]))
-    return rows.mapInArrow(scores, StructType([*docs.select(*kept).schema, StructField("score", DoubleType())]))
+    return rows.mapInArrow(wh.releasing(scores), StructType([*docs.select(*kept).schema, StructField("score", DoubleType())]))
