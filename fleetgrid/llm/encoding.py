@@ -9,6 +9,7 @@ gives the same ids as encoding every text on its own.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class PieceCache:
         bounds = np.append(cuts, len(raw)).astype(np.int32 if len(raw) < 1 << 31 else np.int64)
         kind = pa.StringArray if bounds.dtype == np.int32 else pa.LargeStringArray
         pieces = pc.dictionary_encode(kind.from_buffers(len(cuts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(raw))))
-        which = self._learn(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        which = self._learn(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         sizes = self.ends[which + 1] - self.ends[which]
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(self.ends[which] - total[:-1], sizes)
@@ -111,9 +112,9 @@ class TextEncoder(PieceCache):
                 runs.append([p])
             last_joins = joins
         encoded = self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, dtype=np.int32) for e in encoded])
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int32)
         token_ends = np.cumsum(self.sizes[ids])
-        piece_ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        piece_ends = np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy().astype(np.int64))
         return ids, np.diff(np.searchsorted(token_ends, piece_ends, side="right"), prepend=0)
 
     def cut(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
