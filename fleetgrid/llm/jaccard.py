@@ -27,6 +27,8 @@ from fleetgrid.llm.idfilter import IdFilter
 from fleetgrid.session import new_scratch_path
 from fleetgrid.sources.sinks import write_table
 
+# Text taken at a time; signing it needs about sixty times as much memory.
+BLOCK_BYTES = 1 << 19
 # Counters of how common n-grams are; they share counters by hash, which can only
 # make the order less sharp, never the result wrong.
 COUNTER_BITS = 18
@@ -55,7 +57,7 @@ def _frequencies(texts: DataFrame, size: int):
     """Broadcast counters of all n-grams, ``2 ** COUNTER_BITS`` whatever the input."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in wh.text_blocks(batches):
+        for batch in wh.text_blocks(batches, block_bytes=BLOCK_BYTES):
             _, grams = _sets(batch.column("text"), size)
             total += np.bincount((grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         seen = np.flatnonzero(total)
@@ -72,11 +74,11 @@ def _signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
     common = _frequencies(texts, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wh.text_blocks(batches):
+        for batch in wh.text_blocks(batches, block_bytes=BLOCK_BYTES):
             rows = batch.num_rows
             doc, grams = _sets(batch.column("text"), size)
             n = np.bincount(doc, minlength=rows)
-            sums = np.zeros((3, len(grams) + 1), dtype=np.uint64)
+            sums = np.zeros((2, len(grams) + 1), dtype=np.uint64)
             np.cumsum(grams, out=sums[0, 1:])
             np.cumsum(wh.mix(grams ^ np.uint64(wh.BASE)), out=sums[1, 1:])
             ends = np.append(0, np.cumsum(n))
@@ -93,7 +95,7 @@ def _signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
             chosen = grams[order][place < prefix[doc]]
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)).astype(np.int32)), pa.array(chosen.view(np.int64)))
             sketches = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(sketch))
-            sum1, sum2 = (pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums[:2])
+            sum1, sum2 = (pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums)
             yield pa.record_batch([batch.column("doc_id"), pa.array(n), sum1, sum2, sketches, lists],
                                   names=["doc_id", "n", "sum1", "sum2", "sketch", "prefix"])
 
@@ -107,7 +109,7 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.test(batch.column("slot"))))
-            for block in wh.text_blocks(iter([batch])):
+            for block in wh.text_blocks(iter([batch]), block_bytes=BLOCK_BYTES):
                 doc, grams = _sets(block.column("text"), size)
                 ends = np.append(0, np.cumsum(np.bincount(doc, minlength=block.num_rows)))
                 yield pa.record_batch([block.column("doc_id"), pa.ListArray.from_arrays(

@@ -27,6 +27,7 @@ MARK = "▁"  # stands for a space inside pieces
 NEVER = 1 << 40
 MEMO_BITS = 20
 PIECES_AT_ONCE = 20_000
+BLOCK_BYTES = 1 << 19  # text encoded at a time
 
 
 class PieceModel:
@@ -258,7 +259,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_file)
-        for batch in wh.text_blocks(batches):
+        for batch in wh.text_blocks(batches, block_bytes=BLOCK_BYTES):
             ids, first = encoder.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
             yield pa.record_batch([batch.column("doc_id"), lists], names=["doc_id", "ids"])

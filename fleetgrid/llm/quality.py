@@ -29,6 +29,7 @@ REPEATS = 4
 N_SHAPES = N_CLASSES ** 3 + REPEATS
 N_WORDS = 4096  # counters that words share by hash
 N_TERMS = N_SHAPES + N_WORDS
+TEXTS_AT_ONCE = 250  # each has a counter for every term
 CLASS_OF = np.zeros(256, dtype=np.int64)
 for _i, _chars in enumerate(CLASSES):
     CLASS_OF[list(_chars)] = _i
@@ -98,10 +99,17 @@ def _latent(sample: pa.Table, dimensions: int) -> tuple[np.ndarray, ...]:
     x = _weighted(_dense(sample))
     weights = np.log((1 + len(y)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
     x *= weights
-    # The axes of the terms follow from those of the texts, which are fewer.
-    power, along = np.linalg.eigh(x @ x.T)
+    # The axes of the terms follow from those of the texts, which are fewer. Finding those takes
+    # the most memory, so the counts are made again afterwards instead of being kept meanwhile.
+    alike = (x @ x.T).astype(np.float64)
+    del x
+    power, along = (a.astype(np.float32) for a in np.linalg.eigh(alike))
+    del alike
     strong = np.flatnonzero(power > 1e-6 * power.max(initial=0))[::-1][:dimensions]
-    axes = x.T @ (along[:, strong] / np.sqrt(power[strong]))
+    along = along[:, strong] / np.sqrt(power[strong])
+    x = _weighted(_dense(sample))
+    x *= weights
+    axes = x.T @ along
     vectors = x @ axes
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     return weights, axes, vectors, y
@@ -122,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: i
         picked = some if picked is None else picked.unionByName(some)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wh.text_blocks(batches):
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in wh.text_blocks(batches) for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             counts = term_counts(batch.column("text"))
             text, term = np.nonzero(counts)  # a text has few of all terms
             ends = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=len(counts)))).astype(np.int32))
@@ -175,8 +183,8 @@ def score(docs: DataFrame, model: Neighbours, nearest: int = 25, keep: Sequence[
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wh.text_blocks(batches, block_bytes=1 << 20):
-            values = [score_counts(shared.value, term_counts(batch.column("text").slice(i, 250)), nearest)
-                      for i in range(0, batch.num_rows, 250)]
+            values = [score_counts(shared.value, term_counts(batch.column("text").slice(i, TEXTS_AT_ONCE)), nearest)
+                      for i in range(0, batch.num_rows, TEXTS_AT_ONCE)]
             yield pa.record_batch([*[batch.column(c) for c in kept], pa.array(np.concatenate(values))], names=[*kept, "score"])
 
     kept = ["doc_id", *keep]

@@ -2,9 +2,14 @@
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from fleetgrid.llm import jaccard
 from fleetgrid.llm.components import components
 from fleetgrid.llm.jaccard import keep_one_of_each, link_similar
 
@@ -60,3 +65,23 @@ def test_components_of_paths_stars_and_rings(spark):
 
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_memory_of_signing_does_not_grow_with_the_batch(monkeypatch):
+    class Texts:  # keeps what each batch of texts is given to
+        def mapInArrow(self, work, schema):
+            self.work = work
+            return self
+
+    monkeypatch.setattr(jaccard, "_frequencies", lambda *_: SimpleNamespace(value=np.zeros(1 << jaccard.COUNTER_BITS, np.int64)))
+    sign = jaccard._signatures(Texts(), 5, 80).work
+    words = [f"w{i}" for i in range(5000)]
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(2000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    rows = sum(signed.num_rows for signed in sign(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 50 << 20
